@@ -425,3 +425,21 @@ def emerging_hotspots(spark: SparkSession, tables_dir: str, z: float = 1.96, win
         (F.col("gi") - F.col(f"gi_{window - 1}")).alias("rise"),
         F.when(F.coalesce(F.col("earlier_hot"), F.lit(0)) == 1, "intensifying").otherwise("new").alias("status"),
     ))
+
+
+# --- connected hot-spot regions ---------------------------------------------------
+
+def hotspot_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Touching cells of the top list joined into regions, labelled by their smallest cell."""
+    from hotgrid.operators.regions import regions
+
+    top = materialize(_top_cells(spark, tables_dir).select("ix", "iy", "it", "gi"))
+    return regions(top)
+
+
+def hotspot_region_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, peak and extent of every connected region of the top list."""
+    from hotgrid.operators.regions import region_summary
+
+    top = materialize(_top_cells(spark, tables_dir).select("ix", "iy", "it", "gi"))
+    return region_summary(top)

@@ -76,16 +76,19 @@ def statistics_of(cells: DataFrame, inclusive: bool = False, value: str = "xi")
     return grid_statistics(cells, inclusive=inclusive, value=value).first().asDict()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Writes ``df`` to the shared checkpoint folder and cuts its lineage.
+def materialize(df: DataFrame, purpose: str = "table") -> DataFrame:
+    """Writes ``df`` as a Parquet table under the shared checkpoint folder and
+    reads it back, cutting the lineage.
 
-    A reliable checkpoint survives the loss of any executor, unlike a cache
-    or a local checkpoint.
+    One job computes and writes the table (an eager ``checkpoint`` would
+    compute its input twice), the files survive the loss of any executor,
+    and the read-back table is columnar with statistics for later plans.
     """
-    from hotgrid.session import checkpoint_dir
+    from hotgrid.session import new_work_path
 
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_work_path(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def score_points(points: DataFrame, grid: GridSpec = DEFAULT_GRID, origin: int | None = None,
