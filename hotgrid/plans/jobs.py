@@ -171,3 +171,24 @@ def heat_map_job(rows: DataFrame, settings: DataFrame, out_path: str) -> DataFra
     return rows.sparkSession.read.parquet(out_path).select(
         "run_name", "ix", "iy", "lon", "lat", "intensity"
     )
+
+
+def result_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the top hot-spot list as the CSV result and reads every row back."""
+    from hotgrid.plans.report_queries import report_points
+    from hotgrid.session import new_work_path
+
+    path = new_work_path(spark, "result-csv")
+    top = materialize(score_points(report_points(spark, tables_dir)).top(DEFAULT_TOP_K).select("rank", "id", "gi"))
+    write_result_csv(top, path)
+    return read_result_csv(spark, path)
+
+
+def run_table_hotspot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the table job on the report table into fresh paths; returns the CSV read back."""
+    from hotgrid.session import new_work_path
+    from hotgrid.sources.tables import position_reports
+
+    result = new_work_path(spark, "hotspots")
+    table_hotspot_job(position_reports(spark, tables_dir), result, new_work_path(spark, "invalid-reports"))
+    return read_result_csv(spark, result)
