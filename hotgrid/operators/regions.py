@@ -80,13 +80,13 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 def _is_star_forest(adj: DataFrame) -> bool:
     """Every component is a star around its smallest node: each node has at
-    most one smaller neighbour, and no such smaller neighbour has one itself."""
+    most one smaller neighbour, and no such smaller neighbour has one itself.
+    One job answers both."""
     down = adj.where(F.col("v") < F.col("u"))
-    if down.groupBy("u").count().where(F.col("count") > 1).limit(1).count() > 0:
-        return False
-    lows = down.select(F.col("v").alias("n")).distinct()
-    highs = down.select(F.col("u").alias("n")).distinct()
-    return lows.join(highs, "n").limit(1).count() == 0
+    highs = down.groupBy(F.col("u").alias("n")).agg(F.count(F.lit(1)).alias("smaller"))
+    lows = down.select(F.col("v").alias("n")).distinct().withColumn("is_low", F.lit(True))
+    broken = highs.join(lows, "n", "left").where((F.col("smaller") > 1) | F.col("is_low").isNotNull())
+    return broken.limit(1).count() == 0
 
 
 def component_labels(cells: DataFrame, edges: DataFrame | None = None) -> DataFrame:
@@ -94,8 +94,7 @@ def component_labels(cells: DataFrame, edges: DataFrame | None = None) -> DataFr
     edges = edges if edges is not None else touching_edges(cells)
     adj = _checkpoint(_both_ways(edges))
     for _ in range(MAX_ROUNDS):
-        adj = _checkpoint(_both_ways(_large_star(adj)))
-        adj = _checkpoint(_both_ways(_small_star(adj)))
+        adj = _checkpoint(_both_ways(_small_star(_both_ways(_large_star(adj)))))
         if _is_star_forest(adj):
             break
     else:

@@ -91,6 +91,22 @@ def materialize(df: DataFrame, purpose: str = "table") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+# Edge of the spatial-temporal blocks the cell table is clustered by, in cells.
+BLOCK_CELLS = 16
+
+
+def cluster_by_block(cells: DataFrame, group: list[str] | None = None, block: int = BLOCK_CELLS) -> DataFrame:
+    """Hash-partitions cells by ``block``-wide blocks of the grid (within each group).
+
+    Neighbours then mostly share a task, so map-side partial aggregation
+    merges most of the 26 copies each cell sends before they reach the
+    shuffle. A block holds at most ``block**3`` cells, so no partition key
+    can grow with the data.
+    """
+    keys = [F.floor(F.col(c) / F.lit(block)) for c in ("ix", "iy", "it")]
+    return cells.repartition(*(group or []), *keys)
+
+
 def score_points(points: DataFrame, grid: GridSpec = DEFAULT_GRID, origin: int | None = None,
                  persist_cells: bool = True) -> Scoring:
     """Builds the scoring plan over ``points`` (``epoch_s, object_id, lon, lat``).
@@ -103,7 +119,7 @@ def score_points(points: DataFrame, grid: GridSpec = DEFAULT_GRID, origin: int |
     gridded = grid_points(points, grid, origin=t0 if t0 is not None else 0)
     cells = cell_values(gridded)
     if persist_cells:
-        cells = materialize(cells)
+        cells = materialize(cluster_by_block(cells), "cells")
     stats = statistics_of(cells)
     scores = score_cells(cells, literal_struct(stats))
     return Scoring(gridded=gridded, cells=cells, stats=stats, scores=scores)
@@ -168,11 +184,12 @@ def score_points_grouped(points: DataFrame, group: list[str], grid: GridSpec | N
         F.ceil(u).cast("long").alias("ix"), F.ceil(v).cast("long").alias("iy"), it.alias("it"),
         F.sqrt(it.cast("double") * it.cast("double") + u * u + v * v).alias("weight"),
     )
-    cells = materialize(
+    cells = materialize(cluster_by_block(
         gridded.groupBy(*group, "ix", "iy", "it").agg(
             F.count(F.lit(1)).alias("n_points"), F.sum("weight").alias("xi")
-        )
-    )
+        ),
+        group,
+    ), "cells")
     stats = cells.groupBy(*group).agg(
         F.min("ix").alias("ix_min"), F.max("ix").alias("ix_max"),
         F.min("iy").alias("iy_min"), F.max("iy").alias("iy_max"),
