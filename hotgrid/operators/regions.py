@@ -93,10 +93,16 @@ def component_labels(cells: DataFrame, edges: DataFrame | None = None) -> DataFr
     """``ix, iy, it, label_ix, label_iy, label_it``: each cell with its component's smallest cell."""
     edges = edges if edges is not None else touching_edges(cells)
     adj = _checkpoint(_both_ways(edges))
+    previous = adj.count()
     for _ in range(MAX_ROUNDS):
         adj = _checkpoint(_both_ways(_small_star(_both_ways(_large_star(adj)))))
-        if _is_star_forest(adj):
+        # A star forest is a fixed point of both steps, so the edge count
+        # (read from the table's metadata) stops changing; only then is the
+        # full check worth a job.
+        edges_now = adj.count()
+        if edges_now == previous and _is_star_forest(adj):
             break
+        previous = edges_now
     else:
         raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
     star = adj.where(F.col("v") < F.col("u")).groupBy("u").agg(F.min("v").alias("label"))
