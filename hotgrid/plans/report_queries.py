@@ -207,9 +207,16 @@ def repeated_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_hotspots_distinct_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top hot spots over distinct reports, so resent copies do not inflate cells."""
-    pts = report_points(spark, tables_dir).select("epoch_s", "object_id", "lon", "lat").distinct()
-    return _ranked(score_points(pts).top(DEFAULT_TOP_K))
+    """Top hot spots over distinct reports, so resent copies do not inflate cells.
+
+    Removing copies never changes the earliest time, so ``t0`` comes from a
+    plain scan and the de-duplicating shuffle runs once, inside the cell
+    aggregation.
+    """
+    from hotgrid.plans.scoring import time_origin_of
+
+    raw = report_points(spark, tables_dir).select("epoch_s", "object_id", "lon", "lat")
+    return _ranked(score_points(raw.distinct(), origin=time_origin_of(raw)).top(DEFAULT_TOP_K))
 
 
 # --- ranked lists within groups and subsets ---------------------------------
