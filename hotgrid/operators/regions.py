@@ -4,10 +4,14 @@ Two cells touch when they differ by at most one on every axis. Regions are
 the connected components of the touching graph, found with the alternating
 large-star / small-star algorithm (Kiveris, Lattanzi, Mirrokni, Rastogi,
 Vassilvitskii, "Connected Components in MapReduce and Beyond", SoCC 2014).
-Each round is a grouped minimum and a join over the edge table, so no
-component ever has to fit in one task, and the number of rounds grows with
-the logarithm of the component size rather than its diameter. The edge
-table is checkpointed every round to keep the lineage short.
+Components are first labelled inside fixed-size blocks of the grid with a
+small union-find per block (a block holds a bounded number of cells, however
+the data is skewed); the iterative algorithm then only merges local
+components across block borders. Each round is a grouped minimum and a join
+over the edge table, so no component ever has to fit in one task, and the
+number of rounds grows with the logarithm of the component size rather than
+its diameter. The edge table is checkpointed every round to keep the
+lineage short.
 
 Nodes are ``struct(ix, iy, it)`` values; struct order is lexicographic, so a
 component's smallest node is its smallest cell by (ix, iy, it).
@@ -89,9 +93,64 @@ def _is_star_forest(adj: DataFrame) -> bool:
     return broken.limit(1).count() == 0
 
 
-def component_labels(cells: DataFrame, edges: DataFrame | None = None) -> DataFrame:
-    """``ix, iy, it, label_ix, label_iy, label_it``: each cell with its component's smallest cell."""
-    edges = edges if edges is not None else touching_edges(cells)
+# Edge of the blocks inside which components are first labelled, in cells.
+LOCAL_BLOCK = 16
+LABEL_SCHEMA = "ix long, iy long, it long, lx long, ly long, lt long"
+_HALF_OFFSETS = [o for o in NEIGHBOUR_OFFSETS if o > (0, 0, 0)]
+
+
+def _label_block(pdf):
+    """Union-find over the cells of one block (at most LOCAL_BLOCK**3 rows)."""
+    import pandas as pd
+
+    cells = list(zip(pdf["ix"].tolist(), pdf["iy"].tolist(), pdf["it"].tolist()))
+    index = {c: i for i, c in enumerate(cells)}
+    parent = list(range(len(cells)))
+
+    def find(i: int) -> int:
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
+        return i
+
+    for i, (x, y, t) in enumerate(cells):
+        for dx, dy, dt in _HALF_OFFSETS:
+            j = index.get((x + dx, y + dy, t + dt))
+            if j is not None:
+                a, b = find(i), find(j)
+                if a != b:
+                    if cells[a] < cells[b]:
+                        parent[b] = a
+                    else:
+                        parent[a] = b
+    roots = [cells[find(i)] for i in range(len(cells))]
+    return pd.DataFrame({
+        "ix": pdf["ix"].values, "iy": pdf["iy"].values, "it": pdf["it"].values,
+        "lx": [r[0] for r in roots], "ly": [r[1] for r in roots], "lt": [r[2] for r in roots],
+    })
+
+
+def _ship_with_tasks() -> None:
+    """Sends this module's code to the Python workers by value, so the per-block
+    labelling runs where the package is not installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def local_labels(cells: DataFrame, block: int = LOCAL_BLOCK) -> DataFrame:
+    """Each cell with the smallest cell of its component inside its block."""
+    _ship_with_tasks()
+    keyed = cells.select("ix", "iy", "it").distinct().withColumns({
+        "bx": F.floor(F.col("ix") / block), "by": F.floor(F.col("iy") / block), "bt": F.floor(F.col("it") / block),
+    })
+    return keyed.groupBy("bx", "by", "bt").applyInPandas(_label_block, LABEL_SCHEMA)
+
+
+def star_components(edges: DataFrame) -> DataFrame:
+    """``u, label`` for every node of an edge list: its component's smallest node."""
     adj = _checkpoint(_both_ways(edges))
     previous = adj.count()
     for _ in range(MAX_ROUNDS):
@@ -105,13 +164,37 @@ def component_labels(cells: DataFrame, edges: DataFrame | None = None) -> DataFr
         previous = edges_now
     else:
         raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
-    star = adj.where(F.col("v") < F.col("u")).groupBy("u").agg(F.min("v").alias("label"))
-    nodes = cells.select("ix", "iy", "it").distinct().select(_node().alias("u"))
-    labelled = nodes.join(star, "u", "left").select(
-        "u", F.coalesce("label", "u").alias("label")
+    return adj.where(F.col("v") < F.col("u")).groupBy("u").agg(F.min("v").alias("label"))
+
+
+def component_labels(cells: DataFrame) -> DataFrame:
+    """``ix, iy, it, label_ix, label_iy, label_it``: each cell with its region's smallest cell.
+
+    Components are labelled inside blocks first; only links between local
+    components of neighbouring blocks go through the iterative algorithm,
+    whose graph is then much smaller and shallower than the cell graph.
+    """
+    local = _checkpoint(local_labels(cells))
+    lab = local.select(_node().alias("c"), F.struct(
+        F.col("lx").alias("ix"), F.col("ly").alias("iy"), F.col("lt").alias("it")).alias("local"))
+    edges = touching_edges(cells)
+    links = (
+        edges.join(lab.withColumnRenamed("c", "u").withColumnRenamed("local", "lu"), "u")
+        .join(lab.withColumnRenamed("c", "v").withColumnRenamed("local", "lv"), "v")
+        .where(F.col("lu") != F.col("lv"))
+        .select(F.col("lu").alias("u"), F.col("lv").alias("v"))
+        .distinct()
     )
-    return labelled.select(
-        F.col("u.ix").alias("ix"), F.col("u.iy").alias("iy"), F.col("u.it").alias("it"),
+    links = _checkpoint(links)
+    merged = star_components(links) if links.limit(1).count() else None
+    out = lab
+    if merged is not None:
+        out = lab.join(merged.withColumnRenamed("u", "local"), "local", "left").select(
+            "c", F.coalesce("label", "local").alias("label"))
+    else:
+        out = lab.select("c", F.col("local").alias("label"))
+    return out.select(
+        F.col("c.ix").alias("ix"), F.col("c.iy").alias("iy"), F.col("c.it").alias("it"),
         F.col("label.ix").alias("label_ix"), F.col("label.iy").alias("label_iy"),
         F.col("label.it").alias("label_it"),
     )
