@@ -90,22 +90,54 @@ def run_summaries(rows: DataFrame) -> DataFrame:
     )
 
 
+def ranks_within(df: DataFrame, group: str, score: str) -> DataFrame:
+    """``group, score, rank, dense_rank`` for every distinct score of each group, best first.
+
+    ``rank`` = 1 + rows of the group with a strictly greater score and
+    ``dense_rank`` = 1 + distinct greater scores. Distinct scores are range
+    partitioned by (group, score descending), so a large group spreads over
+    several tasks; each task ranks its slice, and the totals of the slices
+    before it (a table of at most one row per task and group) give the
+    offsets. No window ever holds more than one task's slice.
+    """
+    from hotgrid.plans.scoring import materialize
+
+    per = df.groupBy(group, score).agg(F.count(F.lit(1)).alias("n"))
+    sliced = materialize(
+        per.repartitionByRange(F.col(group), F.col(score).desc()).withColumn("slice", F.spark_partition_id()),
+        "rank-slices",
+    )
+    totals = sliced.groupBy("slice", group).agg(
+        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("values")
+    )
+    earlier = Window.partitionBy(group).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "slice", group,
+        F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("row_offset"),
+        F.coalesce(F.sum("values").over(earlier), F.lit(0)).alias("value_offset"),
+    )
+    within = Window.partitionBy("slice", group).orderBy(F.col(score).desc())
+    local = sliced.select(
+        "slice", group, score,
+        F.coalesce(F.sum("n").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+        F.row_number().over(within).alias("position"),
+    )
+    return local.join(offsets, ["slice", group]).select(
+        group, score,
+        (F.col("row_offset") + F.col("before") + 1).cast("long").alias("rank"),
+        (F.col("value_offset") + F.col("position")).cast("long").alias("dense_rank"),
+    )
+
+
 def score_ranks(rows: DataFrame) -> DataFrame:
     """Rank rows of each run by score: ``rank`` counts strictly greater scores
     plus one, ``dense_rank`` counts distinct greater scores plus one.
 
-    Rows are first counted per distinct score, and the ranking window runs
-    over those distinct scores only; copies of a score cost nothing extra.
+    Ranks are computed once per distinct score (see ``ranks_within``) and
+    joined back to the rows; copies of a score cost nothing extra.
     """
     kept = rows.where(F.col("gi").isNotNull() & ~F.isnan("gi"))
-    per_score = kept.groupBy("run_name", "gi").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("run_name").orderBy(F.desc("gi"))
-    ranked = per_score.select(
-        "run_name", "gi",
-        (F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1)
-        .cast("long").alias("rank"),
-        F.row_number().over(w).cast("long").alias("dense_rank"),
-    )
+    ranked = ranks_within(kept, "run_name", "gi")
     return kept.join(ranked, ["run_name", "gi"]).select(
         "run_name", "file_name", "row_no", "gi", "rank", "dense_rank"
     )

@@ -107,3 +107,12 @@ def test_settings_check_reasons(spark):
     got = {r.setting_id: (r.valid, r.reason) for r in R.settings_check(df).collect()}
     assert got == {1: (True, None), 2: (False, "step_x"), 3: (False, "step_minutes"), 4: (False, "step_y"),
                    5: (False, "top_k")}
+
+
+def test_long_chain_across_many_blocks_is_one_region(spark):
+    chain = [(i, i // 2, 3 * i) for i in range(0, 60)] + [(i, i // 2, 3 * i + 1) for i in range(0, 60)]
+    chain += [(100, 100, 100), (-40, 7, 2)]
+    df = spark.createDataFrame(chain, "ix long, iy long, it long")
+    got = {tuple(map(int, r.id.split("_"))): tuple(map(int, r.region.split("_"))) for r in regions(df).collect()}
+    assert got == union_find_regions(set(chain))
+    assert len(set(got.values())) == len(set(union_find_regions(set(chain)).values()))
