@@ -8,32 +8,42 @@ the closed form the Spark plan uses. In DuckDB ``//`` is integer floor
 division and ``0.01::DOUBLE`` keeps the arithmetic in doubles.
 """
 
-# Points, gridded points, cells and the one-row box statistics on the default grid.
-SCORING_CTES = """
-WITH pts AS (
+# Points of the report table: finite lon and lat, every copy counts.
+REPORT_POINTS = """
   SELECT epoch_s, object_id, lon, lat FROM position_reports
   WHERE lon IS NOT NULL AND lat IS NOT NULL AND isfinite(lon) AND isfinite(lat)
-),
-org AS (SELECT min(epoch_s) AS t0 FROM pts),
+"""
+
+
+def scoring_ctes(points_sql: str = REPORT_POINTS, group_sql: str = "0",
+                 steps_sql: str = "0.01::DOUBLE AS sx, 0.01::DOUBLE AS sy, 7200 AS bs") -> str:
+    """CTEs from points to scores, scored separately per group ``grp``.
+
+    ``points_sql`` selects the points, ``group_sql`` their group and
+    ``steps_sql`` the grid steps of each point (``sx``, ``sy`` in degrees,
+    ``bs`` bucket seconds). Cells, box, moments and neighbours are per group.
+    """
+    return f"""
+WITH pts AS (SELECT p.*, {group_sql} AS grp, {steps_sql} FROM ({points_sql}) p),
+org AS (SELECT grp, min(epoch_s) AS t0 FROM pts GROUP BY grp),
 g AS (
-  SELECT p.epoch_s, p.object_id, p.lon, p.lat, o.t0,
-         CAST(ceil(p.lon / 0.01::DOUBLE) AS BIGINT) AS ix,
-         CAST(ceil(p.lat / 0.01::DOUBLE) AS BIGINT) AS iy,
-         CAST((p.epoch_s - o.t0) // 7200 AS BIGINT) AS it,
-         sqrt(CAST((p.epoch_s - o.t0) // 7200 AS DOUBLE) ^ 2
-              + (p.lon / 0.01::DOUBLE) ^ 2 + (p.lat / 0.01::DOUBLE) ^ 2) AS weight
-  FROM pts p, org o
+  SELECT p.grp, p.epoch_s, p.object_id, p.lon, p.lat, o.t0,
+         CAST(ceil(p.lon / p.sx) AS BIGINT) AS ix,
+         CAST(ceil(p.lat / p.sy) AS BIGINT) AS iy,
+         CAST((p.epoch_s - o.t0) // p.bs AS BIGINT) AS it,
+         sqrt(CAST((p.epoch_s - o.t0) // p.bs AS DOUBLE) ^ 2 + (p.lon / p.sx) ^ 2 + (p.lat / p.sy) ^ 2) AS weight
+  FROM pts p JOIN org o USING (grp)
 ),
 cells AS (
-  SELECT ix, iy, it, count(*) AS n_points, sum(weight) AS xi FROM g GROUP BY ix, iy, it
+  SELECT grp, ix, iy, it, count(*) AS n_points, sum(weight) AS xi FROM g GROUP BY grp, ix, iy, it
 ),
 box AS (
-  SELECT min(ix) AS ix_min, max(ix) AS ix_max, min(iy) AS iy_min, max(iy) AS iy_max,
+  SELECT grp, min(ix) AS ix_min, max(ix) AS ix_max, min(iy) AS iy_min, max(iy) AS iy_max,
          min(it) AS it_min, max(it) AS it_max,
          CAST(max(ix) - min(ix) AS DOUBLE) * CAST(max(iy) - min(iy) AS DOUBLE)
            * CAST(max(it) - min(it) AS DOUBLE) AS n,
          sum(xi) AS sum_x, sum(xi * xi) AS sum_x2
-  FROM cells
+  FROM cells GROUP BY grp
 ),
 stats AS (
   SELECT *, CASE WHEN n <> 0 THEN sum_x / n END AS mean FROM box
@@ -49,31 +59,35 @@ offs AS (
   WHERE NOT (a.range = 0 AND b.range = 0 AND c.range = 0)
 ),
 pairs AS (
-  SELECT c.ix + o.dx AS ix, c.iy + o.dy AS iy, c.it + o.dt AS it,
+  SELECT c.grp, c.ix + o.dx AS ix, c.iy + o.dy AS iy, c.it + o.dt AS it,
          c.ix AS from_ix, c.iy AS from_iy, c.it AS from_it, c.xi
-  FROM cells c, offs o, stats2 s
+  FROM cells c CROSS JOIN offs o JOIN stats2 s USING (grp)
   WHERE c.ix + o.dx BETWEEN s.ix_min AND s.ix_max
     AND c.iy + o.dy BETWEEN s.iy_min AND s.iy_max
     AND c.it + o.dt BETWEEN s.it_min AND s.it_max
 ),
-sums AS (SELECT ix, iy, it, sum(xi) AS sumxi FROM pairs GROUP BY ix, iy, it),
+sums AS (SELECT grp, ix, iy, it, sum(xi) AS sumxi FROM pairs GROUP BY grp, ix, iy, it),
 ks AS (
-  SELECT u.ix, u.iy, u.it, count(*) AS k
-  FROM sums u, offs o, stats2 s
+  SELECT u.grp, u.ix, u.iy, u.it, count(*) AS k
+  FROM sums u CROSS JOIN offs o JOIN stats2 s USING (grp)
   WHERE u.ix + o.dx BETWEEN s.ix_min AND s.ix_max
     AND u.iy + o.dy BETWEEN s.iy_min AND s.iy_max
     AND u.it + o.dt BETWEEN s.it_min AND s.it_max
-  GROUP BY u.ix, u.iy, u.it
+  GROUP BY u.grp, u.ix, u.iy, u.it
 ),
 scores AS (
-  SELECT u.ix, u.iy, u.it, k.k, u.sumxi,
+  SELECT u.grp, u.ix, u.iy, u.it, k.k, u.sumxi,
          CASE WHEN s.n > 1 AND s.stddev > 0 AND k.k < s.n
               THEN (u.sumxi - s.mean * k.k) / (s.stddev * sqrt((s.n * k.k - k.k * k.k) / (s.n - 1)))
          END AS gi
-  FROM sums u JOIN ks k USING (ix, iy, it), stats2 s
+  FROM sums u JOIN ks k USING (grp, ix, iy, it) JOIN stats2 s USING (grp)
 )
 """
 
+
+# Points, gridded points, cells, box statistics and scores on the default grid.
+SCORING_CTES = scoring_ctes()
+
 CELL_ID = "concat_ws('_', ix, iy, it)"
 
 TIME_ORIGIN_SQL = SCORING_CTES + "SELECT min(epoch_s) AS t0, count(*) AS n_points FROM pts"
@@ -278,3 +292,154 @@ SELECT setting_id, reason IS NULL AS valid, reason FROM (
          WHEN step_minutes IS NULL OR step_minutes <= 0 THEN 'step_minutes'
          WHEN top_k IS NULL OR top_k <= 0 THEN 'top_k' END AS reason
   FROM run_settings)"""
+
+
+def ranked_list(ctes: str, limit_sql: str = "15000") -> str:
+    """Adds ``listed``: per group, scored cells ranked by rounded score, then
+    ``ix, iy, it``, kept while the rank is within ``limit_sql``."""
+    return ctes + f""",
+ranked AS (
+  SELECT row_number() OVER (PARTITION BY grp ORDER BY round(gi, 6) DESC, ix, iy, it) AS rank,
+         grp, ix, iy, it, gi
+  FROM scores WHERE gi IS NOT NULL
+),
+listed AS (SELECT * FROM ranked WHERE rank <= {limit_sql})
+"""
+
+
+TOP_LIST_CTES = ranked_list(SCORING_CTES)
+
+RESULT_CSV_ROUNDTRIP_SQL = TOP_LIST_CTES + f"SELECT {CELL_ID} AS id, gi FROM listed"
+
+TABLE_HOTSPOT_JOB_SQL = RESULT_CSV_ROUNDTRIP_SQL
+
+STREAM_TOP_HOTSPOTS_SQL = TOP_LIST_CTES + f"SELECT rank, {CELL_ID} AS id, gi FROM listed"
+
+TOP_HOTSPOTS_DISTINCT_REPORTS_SQL = ranked_list(
+    scoring_ctes(f"SELECT DISTINCT * FROM ({REPORT_POINTS})")
+) + f"SELECT rank, {CELL_ID} AS id, gi FROM listed"
+
+# Study area and week: lon 4.2-4.9, lat 51.9-52.5, 2026-03-08 to 2026-03-15 UTC.
+HOTSPOTS_IN_AREA_SQL = ranked_list(scoring_ctes(
+    REPORT_POINTS + " AND lon BETWEEN 4.2 AND 4.9 AND lat BETWEEN 51.9 AND 52.5"
+                    " AND epoch_s >= 1772928000 AND epoch_s < 1773532800"
+), "1000") + f"SELECT rank, {CELL_ID} AS id, gi FROM listed"
+
+DAILY_TOP_HOTSPOTS_SQL = ranked_list(
+    scoring_ctes(group_sql="DATE '1970-01-01' + CAST(epoch_s // 86400 AS INTEGER)"), "100"
+) + f"SELECT grp AS day, rank, {CELL_ID} AS id, gi FROM listed"
+
+# Usable grid settings: every step and the list length positive and finite.
+USABLE_SETTINGS = """
+  SELECT * FROM run_settings
+  WHERE step_x > 0 AND isfinite(step_x) AND step_y > 0 AND isfinite(step_y)
+    AND step_minutes > 0 AND top_k > 0
+"""
+
+MULTI_SETTING_HOTSPOTS_SQL = ranked_list(
+    scoring_ctes(
+        f"SELECT p.*, s.setting_id, s.step_x, s.step_y, s.step_minutes * 60 AS bucket_s "
+        f"FROM ({REPORT_POINTS}) p, ({USABLE_SETTINGS}) s",
+        group_sql="p.setting_id",
+        steps_sql="p.step_x AS sx, p.step_y AS sy, p.bucket_s AS bs",
+    ),
+    f"(SELECT top_k FROM ({USABLE_SETTINGS}) u WHERE u.setting_id = ranked.grp)",
+) + f"SELECT grp AS setting_id, {CELL_ID} AS id, gi, rank FROM listed"
+
+GI_STAR_SCORES_SQL = SCORING_CTES + f""",
+star_box AS (
+  SELECT min(ix) AS ix_min, max(ix) AS ix_max, min(iy) AS iy_min, max(iy) AS iy_max,
+         min(it) AS it_min, max(it) AS it_max,
+         CAST(max(ix) - min(ix) + 1 AS DOUBLE) * CAST(max(iy) - min(iy) + 1 AS DOUBLE)
+           * CAST(max(it) - min(it) + 1 AS DOUBLE) AS n,
+         sum(n_points) AS sum_x, sum(n_points * n_points) AS sum_x2
+  FROM cells
+),
+star_stats AS (
+  SELECT *, sum_x / n AS mean,
+         CASE WHEN sum_x2 / n - (sum_x / n) ^ 2 >= 0 THEN sqrt(sum_x2 / n - (sum_x / n) ^ 2) END AS stddev
+  FROM star_box
+),
+offs27 AS (SELECT a.range AS dx, b.range AS dy, c.range AS dt FROM range(-1, 2) a, range(-1, 2) b, range(-1, 2) c),
+star_sums AS (
+  SELECT c.ix + o.dx AS ix, c.iy + o.dy AS iy, c.it + o.dt AS it, sum(c.n_points) AS sx
+  FROM cells c, offs27 o, star_stats s
+  WHERE c.ix + o.dx BETWEEN s.ix_min AND s.ix_max AND c.iy + o.dy BETWEEN s.iy_min AND s.iy_max
+    AND c.it + o.dt BETWEEN s.it_min AND s.it_max
+  GROUP BY 1, 2, 3
+),
+star_ks AS (
+  SELECT u.ix, u.iy, u.it, count(*) AS k FROM star_sums u, offs27 o, star_stats s
+  WHERE u.ix + o.dx BETWEEN s.ix_min AND s.ix_max AND u.iy + o.dy BETWEEN s.iy_min AND s.iy_max
+    AND u.it + o.dt BETWEEN s.it_min AND s.it_max
+  GROUP BY 1, 2, 3
+)
+SELECT {CELL_ID} AS id, ix, iy, it,
+       CASE WHEN s.n > 1 AND s.stddev > 0 AND k.k < s.n
+            THEN (u.sx - s.mean * k.k) / (s.stddev * sqrt((s.n * k.k - k.k * k.k) / (s.n - 1))) END AS gi_star
+FROM star_sums u JOIN star_ks k USING (ix, iy, it), star_stats s"""
+
+HOTSPOT_VISITORS_SQL = TOP_LIST_CTES + """,
+visits AS (
+  SELECT g.object_id, count(*) AS n_points, count(DISTINCT (g.ix, g.iy, g.it)) AS n_cells
+  FROM g JOIN listed l ON g.ix = l.ix AND g.iy = l.iy AND g.it = l.it
+  GROUP BY g.object_id
+)
+SELECT row_number() OVER (ORDER BY n_points DESC, object_id) AS rank, object_id, n_points, n_cells
+FROM visits ORDER BY n_points DESC, object_id LIMIT 20"""
+
+HEAT_DENSITY_FROM_REPORTS_SQL = TOP_LIST_CTES + """
+SELECT ix, iy, ix * 0.01::DOUBLE AS lon, iy * 0.01::DOUBLE AS lat, count(*) AS intensity
+FROM listed GROUP BY ix, iy"""
+
+PLACE_PERSISTENCE_SQL = TOP_LIST_CTES + """,
+islands AS (
+  SELECT ix, iy, it, it - row_number() OVER (PARTITION BY ix, iy ORDER BY it) AS island FROM listed
+),
+runs AS (
+  SELECT ix, iy, island, count(*) AS length, min(it) AS start FROM islands GROUP BY ix, iy, island
+)
+SELECT ix, iy, sum(length)::BIGINT AS n_buckets, max(length) AS longest_run,
+       arg_min(start, (-length, start)) AS run_start
+FROM runs GROUP BY ix, iy"""
+
+# Good feed lines as points, in the feed's field order.
+GOOD_LINE_POINTS = f"""
+  SELECT CAST(f[1] AS BIGINT) AS epoch_s, CAST(f[2] AS BIGINT) AS object_id,
+         CAST(f[3] AS DOUBLE) AS lon, CAST(f[4] AS DOUBLE) AS lat
+  FROM ({LINE_CHECK_CTES} SELECT * FROM c) WHERE reason = 'good'
+"""
+
+TEXT_HOTSPOT_JOB_QUARANTINE_SQL = ranked_list(scoring_ctes(GOOD_LINE_POINTS)) + f"SELECT {CELL_ID} AS id, gi FROM listed"
+
+HOTSPOT_JOB_RESTART_SQL = TEXT_HOTSPOT_JOB_QUARANTINE_SQL
+
+GRID_STATISTICS_JOB_SQL = scoring_ctes(GOOD_LINE_POINTS) + """
+SELECT (SELECT count(*) FROM report_lines) AS n_records, (SELECT count(*) FROM pts) AS n_points,
+       sum_x, sum_x2, mean, stddev, n, ix_min, ix_max, iy_min, iy_max, it_min, it_max
+FROM stats2"""
+
+POINTS_INGEST_JOB_SQL = f"""
+SELECT *, DATE '1970-01-01' + CAST(epoch_s // 86400 AS INTEGER) AS day FROM ({POINTS_SCAN_SQL})"""
+
+STREAM_LINE_INGEST_SQL = POINTS_SCAN_SQL
+
+HEAT_MAP_JOB_SQL = HEAT_DENSITY_SQL
+
+STREAM_DEDUP_REPORTS_SQL = "SELECT DISTINCT epoch_s, object_id, lon, lat FROM position_reports"
+
+
+def fixed_origin_cells(points_sql: str) -> str:
+    """Cells on the fixed origin 2026-03-01 00:00 UTC (1772323200), 120-minute buckets."""
+    return f"""
+SELECT ix, iy, it, count(*) AS n_points, sum(w) AS xi FROM (
+  SELECT CAST(ceil(lon / 0.01::DOUBLE) AS BIGINT) AS ix, CAST(ceil(lat / 0.01::DOUBLE) AS BIGINT) AS iy,
+         CAST(floor((epoch_s - 1772323200) / 7200.0) AS BIGINT) AS it,
+         sqrt(floor((epoch_s - 1772323200) / 7200.0) ^ 2 + (lon / 0.01::DOUBLE) ^ 2 + (lat / 0.01::DOUBLE) ^ 2) AS w
+  FROM ({points_sql}))
+GROUP BY ix, iy, it"""
+
+
+STREAM_CELL_WEIGHTS_SQL = fixed_origin_cells(REPORT_POINTS)
+
+CELL_WEIGHT_UPSERT_SQL = fixed_origin_cells(GOOD_LINE_POINTS)

@@ -3,6 +3,7 @@
 import pytest
 
 from hotgrid.plans import feed_queries as feed
+from hotgrid.plans import jobs
 from hotgrid.plans import reference_sql as sql
 from hotgrid.plans import report_queries as reports
 from hotgrid.plans import result_queries as results
@@ -47,6 +48,16 @@ CASES = [
     (results.run_score_ranks, sql.RUN_SCORE_RANKS_SQL, False),
     (results.cells_in_many_runs, sql.CELLS_IN_MANY_RUNS_SQL, False),
     (results.settings_check, sql.SETTINGS_CHECK_SQL, False),
+    (reports.gi_star_scores, sql.GI_STAR_SCORES_SQL, False),
+    (reports.top_hotspots_distinct_reports, sql.TOP_HOTSPOTS_DISTINCT_REPORTS_SQL, True),
+    (reports.hotspots_in_area, sql.HOTSPOTS_IN_AREA_SQL, True),
+    (reports.daily_top_hotspots, sql.DAILY_TOP_HOTSPOTS_SQL, False),
+    (results.multi_setting_hotspots, sql.MULTI_SETTING_HOTSPOTS_SQL, False),
+    (reports.hotspot_visitors, sql.HOTSPOT_VISITORS_SQL, True),
+    (reports.heat_density_from_reports, sql.HEAT_DENSITY_FROM_REPORTS_SQL, False),
+    (reports.place_persistence, sql.PLACE_PERSISTENCE_SQL, False),
+    (jobs.result_csv_roundtrip, sql.RESULT_CSV_ROUNDTRIP_SQL, True),
+    (jobs.run_table_hotspot_job, sql.TABLE_HOTSPOT_JOB_SQL, True),
 ]
 
 
