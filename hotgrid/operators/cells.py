@@ -80,12 +80,3 @@ def grid_statistics(cells: DataFrame, inclusive: bool = False, value: str = "xi"
     withn = agg.withColumn("n", n)
     mean, stddev = mean_and_deviation(F.col("sum_x"), F.col("sum_x2"), F.col("n"))
     return withn.withColumn("mean", mean).withColumn("stddev", stddev)
-
-
-def statistics_scalar(stats: DataFrame) -> Column:
-    """The one-row statistics as a struct-valued scalar subquery.
-
-    Spark evaluates it once and inlines the value, so attaching the box and
-    the moments to every row needs neither a join nor a broadcast table.
-    """
-    return stats.select(F.struct(*stats.columns)).scalar()

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hotgrid.functions.grid import DEFAULT_GRID, GridSpec
 from hotgrid.operators import lines as L

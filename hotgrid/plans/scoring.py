@@ -132,11 +132,6 @@ def score_cell_table(cells: DataFrame) -> Scoring:
     return Scoring(gridded=cells, cells=cells, stats=stats, scores=scores)
 
 
-def ranked_cells(top: DataFrame) -> DataFrame:
-    """``rank, id, gi`` in rank order, the shape of the published list."""
-    return top.select("rank", "id", "gi").orderBy("rank")
-
-
 # Largest per-group table joined by broadcast; beyond it a shuffle join is used.
 BROADCAST_MAX_ROWS = 200_000
 
