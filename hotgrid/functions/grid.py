@@ -80,6 +80,11 @@ def time_index(epoch_s: str | Column, t0: str | Column | int, bucket_seconds: in
     return floor_div(col(epoch_s) - t0c, bucket_seconds)
 
 
+def utc_day(epoch_s: str | Column = "epoch_s") -> Column:
+    """UTC calendar date of a Unix time, whatever the session time zone."""
+    return F.date_from_unix_date(floor_div(epoch_s, 86_400).cast("int"))
+
+
 def scaled(coord: str | Column, step: float) -> Column:
     """Coordinate in cell units, divided in doubles (no reciprocal, no decimals)."""
     return col(coord).cast("double") / F.lit(float(step))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hotgrid.functions.grid import DEFAULT_GRID, cell_id
+from hotgrid.functions.grid import DEFAULT_GRID, cell_id, utc_day
 from hotgrid.operators.cells import cell_values, grid_statistics, with_id
 from hotgrid.operators.grid import grid_points, invalid_reports as invalid_rows, points_of, time_origin
 from hotgrid.operators.neighbors import neighbour_pairs, neighbour_sums, with_neighbour_count
@@ -231,7 +231,7 @@ def top_cells_per_bucket(spark: SparkSession, tables_dir: str, n: int = 10) -> D
 def daily_top_hotspots(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """Each UTC day scored on its own (own origin, box and moments); its best ``n`` cells."""
     pts = report_points(spark, tables_dir).withColumn(
-        "day", F.to_date(F.timestamp_seconds("epoch_s"))
+        "day", utc_day("epoch_s")
     )
     scores, _ = score_points_grouped(pts, ["day"], DEFAULT_GRID)
     best = top_ranked_per_group(scores, ["day"], n)

@@ -107,6 +107,51 @@ def cluster_by_block(cells: DataFrame, group: list[str] | None = None, block: in
     return cells.repartition(*(group or []), *keys)
 
 
+def materialize_with_statistics(cells: DataFrame) -> tuple[DataFrame, dict]:
+    """Writes the cell table and gathers its box statistics in the same job.
+
+    The global aggregates are observed while the table is written (no second
+    pass over the cells); ``n``, the mean and the deviation follow from them
+    with the same double arithmetic as ``grid_statistics``.
+    """
+    from pyspark.sql import Observation
+
+    obs = Observation("cell_statistics")
+    observed = cells.observe(
+        obs,
+        F.min("ix").alias("ix_min"), F.max("ix").alias("ix_max"),
+        F.min("iy").alias("iy_min"), F.max("iy").alias("iy_max"),
+        F.min("it").alias("it_min"), F.max("it").alias("it_max"),
+        F.count(F.lit(1)).alias("n_cells"),
+        F.coalesce(F.sum("n_points"), F.lit(0)).cast("long").alias("n_points"),
+        F.sum("xi").cast("double").alias("sum_x"),
+        F.sum(F.col("xi") * F.col("xi")).alias("sum_x2"),
+    )
+    table = materialize(observed, "cells")
+    return table, finish_statistics(dict(obs.get))
+
+
+def finish_statistics(v: dict, inclusive: bool = False) -> dict:
+    """Population, mean and deviation from the observed aggregates."""
+    import math
+
+    out = {k: v.get(k) for k in ("ix_min", "ix_max", "iy_min", "iy_max", "it_min", "it_max",
+                                 "n_cells", "n_points", "sum_x", "sum_x2")}
+    if out["ix_min"] is None:
+        out.update(n=None, mean=None, stddev=None)
+        return out
+    extra = 1 if inclusive else 0
+    n = (float(out["ix_max"] - out["ix_min"] + extra) * float(out["iy_max"] - out["iy_min"] + extra)
+         * float(out["it_max"] - out["it_min"] + extra))
+    mean = out["sum_x"] / n if n != 0 else None
+    stddev = None
+    if mean is not None:
+        var = out["sum_x2"] / n - mean * mean
+        stddev = math.sqrt(var) if var >= 0 else None
+    out.update(n=n, mean=mean, stddev=stddev)
+    return out
+
+
 def score_points(points: DataFrame, grid: GridSpec = DEFAULT_GRID, origin: int | None = None,
                  persist_cells: bool = True) -> Scoring:
     """Builds the scoring plan over ``points`` (``epoch_s, object_id, lon, lat``).
@@ -119,8 +164,9 @@ def score_points(points: DataFrame, grid: GridSpec = DEFAULT_GRID, origin: int |
     gridded = grid_points(points, grid, origin=t0 if t0 is not None else 0)
     cells = cell_values(gridded)
     if persist_cells:
-        cells = materialize(cluster_by_block(cells), "cells")
-    stats = statistics_of(cells)
+        cells, stats = materialize_with_statistics(cluster_by_block(cells))
+    else:
+        stats = statistics_of(cells)
     scores = score_cells(cells, literal_struct(stats))
     return Scoring(gridded=gridded, cells=cells, stats=stats, scores=scores)
 

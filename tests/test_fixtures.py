@@ -149,3 +149,18 @@ def test_weight_is_distance_from_grid_origin(spark):
 def test_scores_never_nan(spark):
     sc = score_points(points(spark, ADJACENT), GridSpec(1.0, 1.0, 1))
     assert all(r["gi"] is None or not math.isnan(r["gi"]) for r in sc.scores.collect())
+
+
+def test_utc_day_ignores_the_session_time_zone(spark):
+    import datetime
+
+    from hotgrid.functions.grid import utc_day
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        rows = spark.createDataFrame([(1772323199,), (1772323200,), (-1,)], "epoch_s long").select(
+            utc_day("epoch_s").alias("d")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [r.d for r in rows] == [datetime.date(2026, 2, 28), datetime.date(2026, 3, 1), datetime.date(1969, 12, 31)]
