@@ -17,7 +17,7 @@ from hotgrid.operators import lines as L
 from hotgrid.operators.cells import cell_values
 from hotgrid.operators.grid import grid_points, invalid_reports, points_of
 from hotgrid.plans.report_queries import SUMMARY_COLUMNS
-from hotgrid.plans.scoring import DEFAULT_TOP_K, Scoring, materialize, score_points
+from hotgrid.plans.scoring import DEFAULT_TOP_K, Scoring, materialize, score_points, work_tables
 from hotgrid.sources.feed import read_feed_files
 
 RESULT_SCHEMA = "id string, gi double"
@@ -103,8 +103,9 @@ def table_hotspot_job(reports: DataFrame, result_path: str, invalid_path: str,
     invalid = invalid_reports(reports)
     invalid.write.mode("errorifexists").parquet(invalid_path)
     n_invalid = reports.sparkSession.read.parquet(invalid_path).count()
-    scoring = score_points(points_of(reports), grid)
-    n_rows = rank_and_write(scoring, result_path, top_k)
+    with work_tables(reports.sparkSession):
+        scoring = score_points(points_of(reports), grid)
+        n_rows = rank_and_write(scoring, result_path, top_k)
     return JobReport(result_path, n_rows, scoring.stats.get("n_points"), n_invalid, invalid_path)
 
 
@@ -123,8 +124,9 @@ def text_hotspot_job(spark: SparkSession, feed_paths: str | Sequence[str], resul
             f"{check['n_bad']} feed lines are not points; first bad line: "
             f"{first['file_name']} line {first['line_no']} ({first['reason']})"
         )
-    scoring = score_points(L.parse_points(lines).select("epoch_s", "object_id", "lon", "lat"), grid)
-    n_rows = rank_and_write(scoring, result_path, top_k)
+    with work_tables(spark):
+        scoring = score_points(L.parse_points(lines).select("epoch_s", "object_id", "lon", "lat"), grid)
+        n_rows = rank_and_write(scoring, result_path, top_k)
     return JobReport(result_path, n_rows, scoring.stats.get("n_points"), 0)
 
 
@@ -135,8 +137,9 @@ def text_hotspot_job_quarantine(spark: SparkSession, feed_paths: str | Sequence[
     lines = lines if lines is not None else read_feed_files(spark, feed_paths)
     L.quarantine(lines).write.mode("errorifexists").parquet(quarantine_path)
     n_bad = spark.read.parquet(quarantine_path).count()
-    scoring = score_points(L.parse_points(lines).select("epoch_s", "object_id", "lon", "lat"), grid)
-    n_rows = rank_and_write(scoring, result_path, top_k)
+    with work_tables(spark):
+        scoring = score_points(L.parse_points(lines).select("epoch_s", "object_id", "lon", "lat"), grid)
+        n_rows = rank_and_write(scoring, result_path, top_k)
     return JobReport(result_path, n_rows, scoring.stats.get("n_points"), n_bad, quarantine_path)
 
 
