@@ -116,3 +116,43 @@ def test_long_chain_across_many_blocks_is_one_region(spark):
     got = {tuple(map(int, r.id.split("_"))): tuple(map(int, r.region.split("_"))) for r in regions(df).collect()}
     assert got == union_find_regions(set(chain))
     assert len(set(got.values())) == len(set(union_find_regions(set(chain)).values()))
+
+
+def test_regions_and_summary_of_the_top_list(spark, sf001):
+    from hotgrid.plans.report_queries import hotspot_region_summary, hotspot_regions, top_hotspots
+
+    top = {tuple(map(int, r.id.split("_"))): r.gi for r in top_hotspots(spark, sf001).collect()}
+    parent = {c: c for c in top}
+
+    def find(c):
+        while parent[c] != c:
+            parent[c] = parent[parent[c]]
+            c = parent[c]
+        return c
+
+    for c in top:
+        for dx in (-1, 0, 1):
+            for dy in (-1, 0, 1):
+                for dt in (-1, 0, 1):
+                    d = (c[0] + dx, c[1] + dy, c[2] + dt)
+                    if d != c and d in top:
+                        a, b = find(c), find(d)
+                        if a != b:
+                            parent[max(a, b)] = min(a, b)
+    groups = {}
+    for c in top:
+        groups.setdefault(find(c), []).append(c)
+    want = {c: min(g) for g in groups.values() for c in g}
+    got = {tuple(map(int, r.id.split("_"))): tuple(map(int, r.region.split("_")))
+           for r in hotspot_regions(spark, sf001).collect()}
+    assert got == want
+    summary = {tuple(map(int, r.region.split("_"))): r for r in hotspot_region_summary(spark, sf001).collect()}
+    assert summary.keys() == {min(g) for g in groups.values()}
+    for g in groups.values():
+        s = summary[min(g)]
+        peak = min(g, key=lambda c: (-top[c], c))
+        assert s.n_cells == len(g)
+        assert s.max_gi == pytest.approx(top[peak], rel=1e-12)
+        assert s.peak_id == "_".join(map(str, peak))
+        assert (s.ix_min, s.ix_max) == (min(c[0] for c in g), max(c[0] for c in g))
+        assert (s.it_min, s.it_max) == (min(c[2] for c in g), max(c[2] for c in g))
