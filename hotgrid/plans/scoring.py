@@ -276,12 +276,14 @@ def score_points_grouped(points: DataFrame, group: list[str], grid: GridSpec | N
                  F.lit(dt).cast("long").alias("dt"))
         for dx, dy, dt in NEIGHBOUR_OFFSETS
     ]))
-    moved = cells.select(*group, "ix", "iy", "it", "xi", offsets).select(
-        *group, (F.col("ix") + F.col("dx")).alias("ix"), (F.col("iy") + F.col("dy")).alias("iy"),
+    # Bounds join the cells (one row per cell) before the 26-way expansion.
+    bounds = stats.select(*group, *BOUND_COLUMNS)
+    bounded = join_small(cells.select(*group, "ix", "iy", "it", "xi"), bounds, group)
+    moved = bounded.select(*group, *BOUND_COLUMNS, "ix", "iy", "it", "xi", offsets).select(
+        *group, *BOUND_COLUMNS, (F.col("ix") + F.col("dx")).alias("ix"), (F.col("iy") + F.col("dy")).alias("iy"),
         (F.col("it") + F.col("dt")).alias("it"), "xi",
     )
-    bounds = stats.select(*group, *BOUND_COLUMNS)
-    inside = join_small(moved, bounds, group).where(
+    inside = moved.where(
         F.col("ix").between(F.col("ix_min"), F.col("ix_max"))
         & F.col("iy").between(F.col("iy_min"), F.col("iy_max"))
         & F.col("it").between(F.col("it_min"), F.col("it_max"))
