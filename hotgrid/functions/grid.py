@@ -57,9 +57,11 @@ def is_finite(c: str | Column) -> Column:
     """True for a non-null number that is neither NaN nor infinite.
 
     NaN compares greater than every number in Spark, so ``abs(x) < inf``
-    rejects NaN, both infinities and (through null) missing values.
+    rejects NaN and both infinities; the explicit null test makes the result
+    false (not NULL) for missing values and reaches the Parquet scan as a
+    pushed filter.
     """
-    return F.coalesce(F.abs(col(c)) < F.lit(_INF), F.lit(False))
+    return col(c).isNotNull() & (F.abs(col(c)) < F.lit(_INF))
 
 
 def is_point(lon: str | Column = "lon", lat: str | Column = "lat") -> Column:
