@@ -14,8 +14,20 @@ def points_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every feed line that cannot become a point, unchanged, with the reason."""
-    return L.quarantine(report_lines(spark, tables_dir))
+    """Every feed line that cannot become a point, unchanged, with the reason.
+
+    The quarantine is written as a Parquet table under the shared work folder
+    and read back, so bad input is kept, not only shown.
+    """
+    from hotgrid.session import new_work_path
+
+    return write_quarantine(report_lines(spark, tables_dir), new_work_path(spark, "quarantine"))
+
+
+def write_quarantine(lines: DataFrame, path: str) -> DataFrame:
+    """Writes the quarantine of ``lines`` to ``path`` (never over an existing one) and reads it back."""
+    L.quarantine(lines).write.mode("errorifexists").parquet(path)
+    return lines.sparkSession.read.parquet(path)
 
 
 def line_check_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
