@@ -23,7 +23,6 @@ from hotgrid.plans.scoring import (
     materialize,
     score_points,
     score_points_grouped,
-    statistics_of,
 )
 from hotgrid.sources.tables import position_reports
 
@@ -119,10 +118,18 @@ def _scoring(spark: SparkSession, tables_dir: str):
     return score_points(report_points(spark, tables_dir))
 
 
+def _cells_and_statistics(spark: SparkSession, tables_dir: str):
+    """The cell table written once, with its box statistics observed in the same pass."""
+    from hotgrid.plans.scoring import cluster_by_block, materialize_with_statistics, time_origin_of
+
+    pts = report_points(spark, tables_dir)
+    cells = cell_values(grid_points(pts, origin=time_origin_of(pts)))
+    return materialize_with_statistics(cluster_by_block(cells))
+
+
 def neighbor_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each occupied cell's value sent to every neighbour inside the box."""
-    cells = _cells(spark, tables_dir)
-    stats = statistics_of(cells)
+    cells, stats = _cells_and_statistics(spark, tables_dir)
     pairs = neighbour_pairs(cells, literal_struct(stats))
     return pairs.select(
         cell_id().alias("id"), cell_id("from_ix", "from_iy", "from_it").alias("from_id"), "xi"
@@ -131,15 +138,14 @@ def neighbor_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def neighbor_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sum of neighbour values for every cell with an occupied neighbour."""
-    cells = _cells(spark, tables_dir)
-    stats = statistics_of(cells)
+    cells, stats = _cells_and_statistics(spark, tables_dir)
     return with_id(neighbour_sums(cells, literal_struct(stats)))
 
 
 def neighbor_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of box cells around each scored cell, empty ones included."""
-    cells = _cells(spark, tables_dir)
-    sv = literal_struct(statistics_of(cells))
+    cells, stats = _cells_and_statistics(spark, tables_dir)
+    sv = literal_struct(stats)
     sums = neighbour_sums(cells, sv)
     return with_id(with_neighbour_count(sums, sv).select("ix", "iy", "it", "k"))
 
