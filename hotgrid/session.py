@@ -38,8 +38,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     gets a fresh folder of its own; on a cluster a missing setting is an
     error, since a machine-local folder would not survive a lost executor.
     """
-    sc = spark.sparkContext
-    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        return configured.rstrip("/")
+    path = sc.getCheckpointDir() or configured
     if not path:
         if not sc.master.startswith("local"):
             raise RuntimeError(
