@@ -136,7 +136,10 @@ def test_area_filter_reaches_the_scan(spark, sf0001):
         F.col("lon").between(4.2, 4.9) & (F.col("epoch_s") >= 1772928000)
     ))
     text = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(lon), IsNotNull(epoch_s), GreaterThanOrEqual(lon,4.2)" in text
+    pushed = text[text.index("PushedFilters: ["):].split("]")[0]
+    for f in ("IsNotNull(lon)", "IsNotNull(lat)", "GreaterThanOrEqual(lon,4.2)", "LessThanOrEqual(lon,4.9)",
+              "GreaterThanOrEqual(epoch_s,1772928000)"):
+        assert f in pushed
 
 
 def test_cell_scan_reads_only_needed_columns(spark, sf0001):
