@@ -132,10 +132,14 @@ def test_area_filter_reaches_the_scan(spark, sf0001):
     from hotgrid.operators.grid import points_of
     from hotgrid.sources.tables import position_reports
 
-    df = points_of(position_reports(spark, sf0001).where(
-        F.col("lon").between(4.2, 4.9) & (F.col("epoch_s") >= 1772928000)
-    ))
-    text = df._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        df = points_of(position_reports(spark, sf0001).where(
+            F.col("lon").between(4.2, 4.9) & (F.col("epoch_s") >= 1772928000)
+        ))
+        text = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     pushed = text[text.index("PushedFilters: ["):].split("]")[0]
     for f in ("IsNotNull(lon)", "IsNotNull(lat)", "GreaterThanOrEqual(lon,4.2)", "LessThanOrEqual(lon,4.9)",
               "GreaterThanOrEqual(epoch_s,1772928000)"):
