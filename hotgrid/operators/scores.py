@@ -78,15 +78,44 @@ def defined(score: str) -> Column:
     return F.col(score).isNotNull()
 
 
+# Longest list ranked in one final task; longer lists are numbered by a distributed sort.
+TAKE_ORDERED_MAX = 1_000_000
+
+
+def numbered(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+    """Adds ``name`` = 1-based position of each row in ``order`` (a total order).
+
+    Rows are range partitioned by the order; each partition numbers its own
+    rows, and the row counts of the partitions before it (one row per
+    partition) give its offset. No task holds more than its own partition.
+    """
+    from hotgrid.plans.scoring import materialize
+
+    sliced = materialize(df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()), "numbered")
+    sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_slice", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    local = sliced.withColumn("_local", F.row_number().over(Window.partitionBy("_slice").orderBy(*order)))
+    return (
+        local.join(F.broadcast(offsets), "_slice")
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
+        .drop("_slice", "_offset", "_local")
+    )
+
+
 def top_ranked(scores: DataFrame, k: int, score: str = "gi", descending: bool = True,
                ties: Sequence[str] = ("ix", "iy", "it"), decimals: int | None = SCORE_DECIMALS) -> DataFrame:
     """The ``k`` best rows by score with a ``rank`` from 1, NULL scores left out.
 
     Planned as ``TakeOrderedAndProject``: every task keeps its own best ``k``
     rows and only those meet in the final merge, so there is no global sort.
+    Lists longer than ``TAKE_ORDERED_MAX`` are numbered by a distributed
+    sort instead, so no single task has to hold them.
     """
     order = ranking_order(descending, ties)
     keyed = with_rank_key(scores.where(defined(score)), score, decimals)
+    if k > TAKE_ORDERED_MAX:
+        return numbered(keyed, order).where(F.col("rank") <= k).drop(RANK_KEY)
     best = keyed.orderBy(*order).limit(k)
     # At most k rows remain, in one partition; numbering them is cheap.
     ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))

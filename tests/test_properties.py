@@ -151,3 +151,14 @@ def test_cell_scan_reads_only_needed_columns(spark, sf0001):
 
     text = plan_text(cell_weights(spark, sf0001))
     assert "ReadSchema: struct<epoch_s:bigint,lon:double,lat:double>" in text
+
+
+def test_long_lists_are_numbered_by_a_distributed_sort(spark, monkeypatch):
+    from hotgrid.operators import scores as S
+
+    rows = random_points(8, n=60)
+    sc = score_points(spark.createDataFrame(rows, SCHEMA), GRID)
+    short = [(r["rank"], r["ix"], r["iy"], r["it"]) for r in S.top_ranked(sc.scores, 50).collect()]
+    monkeypatch.setattr(S, "TAKE_ORDERED_MAX", 10)
+    long = [(r["rank"], r["ix"], r["iy"], r["it"]) for r in S.top_ranked(sc.scores.repartition(5), 50).collect()]
+    assert sorted(long) == sorted(short)
