@@ -1,0 +1 @@
+"""Column expressions: grid snapping, time buckets, weights, cell ids and feed-line checks."""

@@ -149,9 +149,13 @@ def local_labels(cells: DataFrame, block: int = LOCAL_BLOCK) -> DataFrame:
     return keyed.groupBy("bx", "by", "bt").applyInPandas(_label_block, LABEL_SCHEMA)
 
 
-def star_components(edges: DataFrame) -> DataFrame:
-    """``u, label`` for every node of an edge list: its component's smallest node."""
-    adj = _checkpoint(_both_ways(edges))
+def star_components(edges: DataFrame, symmetric: bool = False) -> DataFrame:
+    """``u, label`` for every node of an edge list: its component's smallest node.
+
+    With ``symmetric`` the edges already hold both directions, without
+    self-loops or copies, and are used as they are.
+    """
+    adj = edges if symmetric else _checkpoint(_both_ways(edges))
     previous = adj.count()
     for _ in range(MAX_ROUNDS):
         adj = _checkpoint(_both_ways(_small_star(_both_ways(_large_star(adj)))))
@@ -183,10 +187,10 @@ def component_labels(cells: DataFrame) -> DataFrame:
         .join(lab.withColumnRenamed("c", "v").withColumnRenamed("local", "lv"), "v")
         .where(F.col("lu") != F.col("lv"))
         .select(F.col("lu").alias("u"), F.col("lv").alias("v"))
-        .distinct()
     )
-    links = _checkpoint(links)
-    merged = star_components(links) if links.limit(1).count() else None
+    # Touching is symmetric, so the links already come in both directions.
+    adj = _checkpoint(_both_ways(links))
+    merged = star_components(adj, symmetric=True) if adj.limit(1).count() else None
     out = lab
     if merged is not None:
         out = lab.join(merged.withColumnRenamed("u", "local"), "local", "left").select(
