@@ -145,3 +145,30 @@ def top_n(df: DataFrame, n: int = 20, keys: Sequence[str] | None = None) -> Data
     """The ``n`` largest rows by ``keys`` descending; with no keys whole rows
     are compared, column by column. A ``TakeOrderedAndProject`` plan."""
     return df.orderBy(*[F.col(c).desc() for c in (keys or df.columns)]).limit(n)
+
+
+def rising_scores(scores: DataFrame, z: float = 1.96, window: int = 3) -> DataFrame:
+    """Cells whose score rises over ``window`` consecutive time buckets and ends at or above ``z``.
+
+    Per place ``(ix, iy)`` the scored buckets are ordered in time; a cell is
+    flagged when it and the ``window - 1`` buckets before it are all scored,
+    consecutive and strictly rising. ``rise`` is the gain over the window and
+    ``status`` is ``new`` when the place never reached ``z`` in an earlier
+    bucket, else ``intensifying``. A place's series has at most one row per
+    time bucket, so its window group is bounded by the time span.
+    """
+    scored = scores.where(F.col("gi").isNotNull())
+    w = Window.partitionBy("ix", "iy").orderBy("it")
+    out = scored
+    rising = F.lit(True)
+    for lag in range(1, window):
+        out = out.withColumn(f"gi_{lag}", F.lag("gi", lag).over(w)).withColumn(f"it_{lag}", F.lag("it", lag).over(w))
+        newer = F.col("gi") if lag == 1 else F.col(f"gi_{lag - 1}")
+        rising = rising & (F.col(f"it_{lag}") == F.col("it") - lag) & (newer > F.col(f"gi_{lag}"))
+    earlier_hot = F.max(F.when(F.col("gi") >= z, 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    flagged = out.withColumn("earlier_hot", earlier_hot).where(F.coalesce(rising, F.lit(False)) & (F.col("gi") >= z))
+    return flagged.select(
+        "ix", "iy", "it", "gi",
+        (F.col("gi") - F.col(f"gi_{window - 1}")).alias("rise"),
+        F.when(F.coalesce(F.col("earlier_hot"), F.lit(0)) == 1, "intensifying").otherwise("new").alias("status"),
+    )

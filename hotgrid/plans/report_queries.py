@@ -411,33 +411,11 @@ def longest_runs(cells: DataFrame) -> DataFrame:
 
 
 def emerging_hotspots(spark: SparkSession, tables_dir: str, z: float = 1.96, window: int = 3) -> DataFrame:
-    """Places whose score rises over ``window`` consecutive buckets and ends at or above ``z``.
+    """Places whose score rises over ``window`` consecutive buckets and ends at or above ``z``
+    (see ``rising_scores``)."""
+    from hotgrid.operators.scores import rising_scores
 
-    Per place ``(ix, iy)`` the scored buckets are ordered in time; a cell is
-    flagged when its score and those of the ``window - 1`` buckets before it
-    are present, consecutive and strictly rising. ``status`` is ``new`` when
-    the place never reached ``z`` in an earlier bucket, else ``intensifying``.
-    A place's series holds at most one row per time bucket.
-    """
-    scores = _scoring(spark, tables_dir).scores.where(F.col("gi").isNotNull())
-    w = Window.partitionBy("ix", "iy").orderBy("it")
-    out = scores
-    rising = F.lit(True)
-    for lag in range(1, window):
-        out = out.withColumn(f"gi_{lag}", F.lag("gi", lag).over(w)).withColumn(
-            f"it_{lag}", F.lag("it", lag).over(w)
-        )
-        newer = F.col("gi") if lag == 1 else F.col(f"gi_{lag - 1}")
-        rising = rising & (F.col(f"it_{lag}") == F.col("it") - lag) & (newer > F.col(f"gi_{lag}"))
-    earlier_hot = F.max(F.when(F.col("gi") >= z, 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = out.withColumn("earlier_hot", earlier_hot).where(
-        F.coalesce(rising, F.lit(False)) & (F.col("gi") >= z)
-    )
-    return with_id(flagged.select(
-        "ix", "iy", "it", "gi",
-        (F.col("gi") - F.col(f"gi_{window - 1}")).alias("rise"),
-        F.when(F.coalesce(F.col("earlier_hot"), F.lit(0)) == 1, "intensifying").otherwise("new").alias("status"),
-    ))
+    return with_id(rising_scores(_scoring(spark, tables_dir).scores, z, window))
 
 
 # --- connected hot-spot regions ---------------------------------------------------
