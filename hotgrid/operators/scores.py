@@ -104,16 +104,18 @@ def numbered(df: DataFrame, order: list[Column], name: str = "rank") -> DataFram
 
 
 def top_ranked(scores: DataFrame, k: int, score: str = "gi", descending: bool = True,
-               ties: Sequence[str] = ("ix", "iy", "it"), decimals: int | None = SCORE_DECIMALS) -> DataFrame:
+               ties: Sequence[str] = ("ix", "iy", "it"), decimals: int | None = SCORE_DECIMALS,
+               keep: Column | None = None) -> DataFrame:
     """The ``k`` best rows by score with a ``rank`` from 1, NULL scores left out.
 
     Planned as ``TakeOrderedAndProject``: every task keeps its own best ``k``
     rows and only those meet in the final merge, so there is no global sort.
     Lists longer than ``TAKE_ORDERED_MAX`` are numbered by a distributed
-    sort instead, so no single task has to hold them.
+    sort instead, so no single task has to hold them. ``keep``, when given,
+    replaces the null test on the score by an equivalent cheaper predicate.
     """
     order = ranking_order(descending, ties)
-    keyed = with_rank_key(scores.where(defined(score)), score, decimals)
+    keyed = with_rank_key(scores.where(keep if keep is not None else defined(score)), score, decimals)
     if k > TAKE_ORDERED_MAX:
         return numbered(keyed, order).where(F.col("rank") <= k).drop(RANK_KEY)
     best = keyed.orderBy(*order).limit(k)

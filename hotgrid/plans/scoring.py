@@ -48,8 +48,18 @@ class Scoring:
         return literal_struct(self.stats)
 
     def top(self, k: int = DEFAULT_TOP_K) -> DataFrame:
-        """Ranked best ``k`` cells: ``rank``, ``id``, the indices, ``k``, ``sumxi``, ``gi``."""
-        return with_cell_id(top_ranked(self.scores, k))
+        """Ranked best ``k`` cells: ``rank``, ``id``, the indices, ``k``, ``sumxi``, ``gi``.
+
+        With a population above one and a positive deviation, a scored cell
+        (which has ``k >= 1``) has a score exactly when ``k < n``; that integer
+        test selects the rows without evaluating the score twice. Otherwise
+        no cell has a score.
+        """
+        n, sd = self.stats.get("n"), self.stats.get("stddev")
+        if n is None or n <= 1 or sd is None or sd <= 0:
+            return with_cell_id(top_ranked(self.scores, k, keep=F.lit(False)))
+        keep = F.col("k").cast("double") < F.lit(float(n))
+        return with_cell_id(top_ranked(self.scores, k, keep=keep))
 
 
 def literal_struct(values: dict) -> Column:
