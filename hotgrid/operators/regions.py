@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from hotgrid.functions.grid import cell_id
 from hotgrid.operators.neighbors import NEIGHBOUR_OFFSETS
+from hotgrid.work_tables import materialize
 
 MAX_ROUNDS = 200
 
@@ -76,12 +77,6 @@ def _small_star(adj: DataFrame) -> DataFrame:
     return moved.unionByName(own).where(F.col("u") != F.col("v"))
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    from hotgrid.plans.scoring import materialize
-
-    return materialize(df)
-
-
 def _is_star_forest(adj: DataFrame) -> bool:
     """Every component is a star around its smallest node: each node has at
     most one smaller neighbour, and no such smaller neighbour has one itself.
@@ -155,10 +150,10 @@ def star_components(edges: DataFrame, symmetric: bool = False) -> DataFrame:
     With ``symmetric`` the edges already hold both directions, without
     self-loops or copies, and are used as they are.
     """
-    adj = edges if symmetric else _checkpoint(_both_ways(edges))
+    adj = edges if symmetric else materialize(_both_ways(edges))
     previous = adj.count()
     for _ in range(MAX_ROUNDS):
-        adj = _checkpoint(_both_ways(_small_star(_both_ways(_large_star(adj)))))
+        adj = materialize(_both_ways(_small_star(_both_ways(_large_star(adj)))))
         # A star forest is a fixed point of both steps, so the edge count
         # (read from the table's metadata) stops changing; only then is the
         # full check worth a job.
@@ -178,7 +173,7 @@ def component_labels(cells: DataFrame) -> DataFrame:
     components of neighbouring blocks go through the iterative algorithm,
     whose graph is then much smaller and shallower than the cell graph.
     """
-    local = _checkpoint(local_labels(cells))
+    local = materialize(local_labels(cells))
     lab = local.select(_node().alias("c"), F.struct(
         F.col("lx").alias("ix"), F.col("ly").alias("iy"), F.col("lt").alias("it")).alias("local"))
     edges = touching_edges(cells)
@@ -189,7 +184,7 @@ def component_labels(cells: DataFrame) -> DataFrame:
         .select(F.col("lu").alias("u"), F.col("lv").alias("v"))
     )
     # Touching is symmetric, so the links already come in both directions.
-    adj = _checkpoint(_both_ways(links))
+    adj = materialize(_both_ways(links))
     merged = star_components(adj, symmetric=True) if adj.limit(1).count() else None
     out = lab
     if merged is not None:

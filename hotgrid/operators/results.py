@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hotgrid.functions.grid import id_part, is_usable_id, trimmed_id
+from hotgrid.work_tables import materialize
 
 
 def decode_ids(rows: DataFrame) -> DataFrame:
@@ -100,8 +101,6 @@ def ranks_within(df: DataFrame, group: str, score: str) -> DataFrame:
     before it (a table of at most one row per task and group) give the
     offsets. No window ever holds more than one task's slice.
     """
-    from hotgrid.plans.scoring import materialize
-
     per = df.groupBy(group, score).agg(F.count(F.lit(1)).alias("n"))
     sliced = materialize(
         per.repartitionByRange(F.col(group), F.col(score).desc()).withColumn("slice", F.spark_partition_id()),

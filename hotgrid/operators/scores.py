@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hotgrid.operators.neighbors import neighbour_sums, with_neighbour_count
+from hotgrid.work_tables import materialize
 
 SCORE_DECIMALS = 6
 
@@ -89,8 +90,6 @@ def numbered(df: DataFrame, order: list[Column], name: str = "rank") -> DataFram
     rows, and the row counts of the partitions before it (one row per
     partition) give its offset. No task holds more than its own partition.
     """
-    from hotgrid.plans.scoring import materialize
-
     sliced = materialize(df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()), "numbered")
     sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -17,8 +17,9 @@ from hotgrid.operators import lines as L
 from hotgrid.operators.cells import cell_values
 from hotgrid.operators.grid import grid_points, invalid_reports, points_of
 from hotgrid.plans.report_queries import SUMMARY_COLUMNS
-from hotgrid.plans.scoring import DEFAULT_TOP_K, Scoring, materialize, score_points, work_tables
+from hotgrid.plans.scoring import DEFAULT_TOP_K, Scoring, score_points
 from hotgrid.sources.feed import read_feed_files
+from hotgrid.work_tables import materialize, work_tables
 
 RESULT_SCHEMA = "id string, gi double"
 

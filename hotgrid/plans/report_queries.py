@@ -20,11 +20,11 @@ from hotgrid.operators.scores import score_cells, top_ranked, top_ranked_per_gro
 from hotgrid.plans.scoring import (
     DEFAULT_TOP_K,
     literal_struct,
-    materialize,
     score_points,
     score_points_grouped,
 )
 from hotgrid.sources.tables import position_reports
+from hotgrid.work_tables import materialize
 
 
 def report_points(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ for the cells.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +29,7 @@ from hotgrid.operators.cells import (
 )
 from hotgrid.operators.grid import grid_points
 from hotgrid.operators.scores import getis_ord, score_cells, top_ranked
+from hotgrid.work_tables import materialize
 
 DEFAULT_TOP_K = 15000
 
@@ -87,47 +87,6 @@ def statistics_of(cells: DataFrame, inclusive: bool = False, value: str = "xi")
     return grid_statistics(cells, inclusive=inclusive, value=value).first().asDict()
 
 
-_scopes: list[list[str]] = []
-
-
-def materialize(df: DataFrame, purpose: str = "table") -> DataFrame:
-    """Writes ``df`` as a Parquet table under the shared checkpoint folder and
-    reads it back, cutting the lineage.
-
-    One job computes and writes the table (an eager ``checkpoint`` would
-    compute its input twice), the files survive the loss of any executor,
-    and the read-back table is columnar with statistics for later plans.
-    Inside ``work_tables`` the table is removed when the scope ends.
-    """
-    from hotgrid.session import new_work_path
-
-    path = new_work_path(df.sparkSession, purpose)
-    df.write.mode("errorifexists").parquet(path)
-    if _scopes:
-        _scopes[-1].append(path)
-    return df.sparkSession.read.parquet(path)
-
-
-@contextmanager
-def work_tables(spark: SparkSession):
-    """Removes, on exit, the intermediate tables ``materialize`` wrote inside the block.
-
-    For jobs whose outputs are written to their own paths: nothing read
-    lazily after the block may depend on these tables.
-    """
-    made: list[str] = []
-    _scopes.append(made)
-    try:
-        yield made
-    finally:
-        _scopes.pop()
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        for path in made:
-            p = jvm.org.apache.hadoop.fs.Path(path)
-            p.getFileSystem(conf).delete(p, True)
-
-
 # Edge of the spatial-temporal blocks the cell table is clustered by, in cells.
 BLOCK_CELLS = 16
 
