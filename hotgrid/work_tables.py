@@ -53,7 +53,7 @@ def remove_tables(spark: SparkSession, paths: list[str]) -> None:
 
 
 @contextmanager
-def work_tables(spark: SparkSession) -> Iterator[list[str]]:
+def work_tables(spark: SparkSession, keep_last: bool = False) -> Iterator[list[str]]:
     """Removes, on exit, the intermediate tables written inside the block.
 
     Use it around a query and the action that consumes its result::
@@ -61,13 +61,20 @@ def work_tables(spark: SparkSession) -> Iterator[list[str]]:
         with work_tables(spark):
             top_hotspots(spark, tables).write.parquet(target)
 
-    Nothing read after the block may depend on these tables. Blocks in other
-    threads are not affected.
+    Nothing read after the block may depend on these tables. With
+    ``keep_last`` the table written last outlives the block and belongs to the
+    enclosing one, if any. Blocks in other threads are not affected.
     """
     made: list[str] = []
     outer = _made.set(made)
+    done = False
     try:
         yield made
+        done = True
     finally:
         _made.reset(outer)
+        if done and keep_last and made:
+            enclosing, kept = _made.get(), made.pop()
+            if enclosing is not None:
+                enclosing.append(kept)
         remove_tables(spark, made)
