@@ -31,7 +31,7 @@ def materialize(df: DataFrame, purpose: str = "table") -> DataFrame:
     before = spark.conf.get(_CLEANUP, None)
     spark.conf.set(_CLEANUP, "true")
     try:
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     finally:
         if before is None:
             spark.conf.unset(_CLEANUP)
