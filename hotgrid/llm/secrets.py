@@ -57,7 +57,7 @@ def entropy_spans(text: str, start: int, end: int, scan: EntropyScan) -> list[tu
         return []
     if any(re.fullmatch(p, part) for p in scan.allowed):
         return []
-    term = [0.0] + [c * math.log2(c) for c in range(1, w + 1)]
+    term = [0.0] + [c * math.log2(c) for c in range(1, w + 2)]
     counts: dict[str, int] = {}
     total, digits, letters, others = 0.0, 0, 0, 0
     out: list[tuple[int, int]] = []
