@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A cell id is three signed integers joined by underscores: "<ix>_<iy>_<it>".
-CELL_ID_PATTERN = r"^-?[0-9]+_-?[0-9]+_-?[0-9]+$"
+CELL_ID_PATTERN = r"^-?[0-9]+_-?[0-9]+_-?[0-9]+\z"
 
 _INF = float("inf")
 

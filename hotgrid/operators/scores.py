@@ -142,12 +142,6 @@ def top_ranked_per_group(scores: DataFrame, group: Sequence[str], k: int, score:
     )
 
 
-def top_n(df: DataFrame, n: int = 20, keys: Sequence[str] | None = None) -> DataFrame:
-    """The ``n`` largest rows by ``keys`` descending; with no keys whole rows
-    are compared, column by column. A ``TakeOrderedAndProject`` plan."""
-    return df.orderBy(*[F.col(c).desc() for c in (keys or df.columns)]).limit(n)
-
-
 def rising_scores(scores: DataFrame, z: float = 1.96, window: int = 3) -> DataFrame:
     """Cells whose score rises over ``window`` consecutive time buckets and ends at or above ``z``.
 

@@ -18,6 +18,7 @@ from hotgrid.operators.cells import cell_values
 from hotgrid.operators.grid import grid_points, invalid_reports, points_of
 from hotgrid.plans.report_queries import SUMMARY_COLUMNS
 from hotgrid.plans.scoring import DEFAULT_TOP_K, Scoring, score_points
+from hotgrid.session import folder_names_as_text
 from hotgrid.sources.feed import read_feed_files
 from hotgrid.work_tables import materialize, work_tables
 
@@ -171,7 +172,9 @@ def heat_map_job(rows: DataFrame, settings: DataFrame, out_path: str) -> DataFra
 
     heat = R.heat_density(R.georeference(R.decode_ids(rows), settings))
     heat.write.mode("errorifexists").partitionBy("run_name").parquet(out_path)
-    return rows.sparkSession.read.parquet(out_path).select(
+    with folder_names_as_text(rows.sparkSession):
+        written = rows.sparkSession.read.parquet(out_path)
+    return written.select(
         "run_name", "ix", "iy", "lon", "lat", "intensity"
     )
 

@@ -309,25 +309,25 @@ listed AS (SELECT * FROM ranked WHERE rank <= {limit_sql})
 
 TOP_LIST_CTES = ranked_list(SCORING_CTES)
 
-RESULT_CSV_ROUNDTRIP_SQL = TOP_LIST_CTES + f"SELECT {CELL_ID} AS id, gi FROM listed"
+RESULT_CSV_ROUNDTRIP_SQL = TOP_LIST_CTES + f"SELECT {CELL_ID} AS id, gi FROM listed ORDER BY rank"
 
 TABLE_HOTSPOT_JOB_SQL = RESULT_CSV_ROUNDTRIP_SQL
 
-STREAM_TOP_HOTSPOTS_SQL = TOP_LIST_CTES + f"SELECT rank, {CELL_ID} AS id, gi FROM listed"
+STREAM_TOP_HOTSPOTS_SQL = TOP_LIST_CTES + f"SELECT rank, {CELL_ID} AS id, gi FROM listed ORDER BY rank"
 
 TOP_HOTSPOTS_DISTINCT_REPORTS_SQL = ranked_list(
     scoring_ctes(f"SELECT DISTINCT * FROM ({REPORT_POINTS})")
-) + f"SELECT rank, {CELL_ID} AS id, gi FROM listed"
+) + f"SELECT rank, {CELL_ID} AS id, gi FROM listed ORDER BY rank"
 
 # Study area and week: lon 4.2-4.9, lat 51.9-52.5, 2026-03-08 to 2026-03-15 UTC.
 HOTSPOTS_IN_AREA_SQL = ranked_list(scoring_ctes(
     REPORT_POINTS + " AND lon BETWEEN 4.2 AND 4.9 AND lat BETWEEN 51.9 AND 52.5"
                     " AND epoch_s >= 1772928000 AND epoch_s < 1773532800"
-), "1000") + f"SELECT rank, {CELL_ID} AS id, gi FROM listed"
+), "1000") + f"SELECT rank, {CELL_ID} AS id, gi FROM listed ORDER BY rank"
 
 DAILY_TOP_HOTSPOTS_SQL = ranked_list(
     scoring_ctes(group_sql="DATE '1970-01-01' + CAST(epoch_s // 86400 AS INTEGER)"), "100"
-) + f"SELECT grp AS day, rank, {CELL_ID} AS id, gi FROM listed"
+) + f"SELECT grp AS day, rank, {CELL_ID} AS id, gi FROM listed ORDER BY rank"
 
 # Usable grid settings: every step and the list length positive and finite.
 USABLE_SETTINGS = """
@@ -344,7 +344,7 @@ MULTI_SETTING_HOTSPOTS_SQL = ranked_list(
         steps_sql="p.step_x AS sx, p.step_y AS sy, p.bucket_s AS bs",
     ),
     f"(SELECT top_k FROM ({USABLE_SETTINGS}) u WHERE u.setting_id = ranked.grp)",
-) + f"SELECT grp AS setting_id, {CELL_ID} AS id, gi, rank FROM listed"
+) + f"SELECT grp AS setting_id, {CELL_ID} AS id, gi, rank FROM listed ORDER BY rank"
 
 GI_STAR_SCORES_SQL = SCORING_CTES + f""",
 star_box AS (
@@ -410,7 +410,7 @@ GOOD_LINE_POINTS = f"""
   FROM ({LINE_CHECK_CTES} SELECT * FROM c) WHERE reason = 'good'
 """
 
-TEXT_HOTSPOT_JOB_QUARANTINE_SQL = ranked_list(scoring_ctes(GOOD_LINE_POINTS)) + f"SELECT {CELL_ID} AS id, gi FROM listed"
+TEXT_HOTSPOT_JOB_QUARANTINE_SQL = ranked_list(scoring_ctes(GOOD_LINE_POINTS)) + f"SELECT {CELL_ID} AS id, gi FROM listed ORDER BY rank"
 
 HOTSPOT_JOB_RESTART_SQL = TEXT_HOTSPOT_JOB_QUARANTINE_SQL
 

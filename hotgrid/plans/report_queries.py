@@ -22,6 +22,7 @@ from hotgrid.plans.scoring import (
     literal_struct,
     score_points,
     score_points_grouped,
+    time_origin_of,
 )
 from hotgrid.sources.tables import position_reports
 from hotgrid.work_tables import materialize
@@ -120,7 +121,7 @@ def _scoring(spark: SparkSession, tables_dir: str):
 
 def _cells_and_statistics(spark: SparkSession, tables_dir: str):
     """The cell table written once, with its box statistics observed in the same pass."""
-    from hotgrid.plans.scoring import cluster_by_block, materialize_with_statistics, time_origin_of
+    from hotgrid.plans.scoring import cluster_by_block, materialize_with_statistics
 
     pts = report_points(spark, tables_dir)
     cells = cell_values(grid_points(pts, origin=time_origin_of(pts)))
@@ -331,11 +332,15 @@ def hotspot_visitors(spark: SparkSession, tables_dir: str, n: int = 20) -> DataF
 
 # --- approximate answers -------------------------------------------------------
 
-def approx_cell_object_counts(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct vessels per occupied cell (HyperLogLog++, relative error ``rsd``)."""
+def approx_cell_object_counts(spark: SparkSession, tables_dir: str, log_size: int = 13) -> DataFrame:
+    """Estimated distinct vessels per occupied cell, with a relative error of about 1%.
+
+    The sketches list their members while these are few, so the many quiet
+    cells cost little; only busy cells grow to ``2**log_size`` registers.
+    """
     g = grid_points(report_points(spark, tables_dir))
     return g.groupBy("ix", "iy", "it").agg(
-        F.approx_count_distinct("object_id", rsd).cast("double").alias("n_objects_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("object_id", log_size)).cast("double").alias("n_objects_est")
     )
 
 
@@ -356,11 +361,13 @@ def approx_top_hotspots_sampled(spark: SparkSession, tables_dir: str, fraction:
     """Top hot spots estimated from a random sample of the reports.
 
     Scaling every cell value by the same factor leaves the z-score unchanged,
-    so the sample is scored as it is; only sampling noise separates the
-    estimate from the full answer.
+    so the sample is scored as it is. The time origin is that of all reports,
+    which keeps the cells those of the full answer; only sampling noise
+    separates the two.
     """
-    pts = report_points(spark, tables_dir).sample(fraction=fraction, seed=seed)
-    return _ranked(score_points(pts).top(DEFAULT_TOP_K))
+    points = report_points(spark, tables_dir)
+    sampled = points.sample(fraction=fraction, seed=seed)
+    return _ranked(score_points(sampled, origin=time_origin_of(points)).top(DEFAULT_TOP_K))
 
 
 # --- the map behind the top list ------------------------------------------------

@@ -54,16 +54,10 @@ def settings_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.settings_check(run_settings(spark, tables_dir))
 
 
-# Most grid settings scored in one pass; settings are a small configuration table.
-MAX_SETTINGS = 1000
-
-
 def usable_settings(settings: DataFrame) -> list[dict]:
-    """The usable grid settings as plain values (checked to be a small table)."""
+    """The usable grid settings as plain values; they are configuration, one row per grid."""
     valid = R.settings_check(settings).where("valid").select("setting_id")
-    rows = settings.join(valid, "setting_id").limit(MAX_SETTINGS + 1).collect()
-    if len(rows) > MAX_SETTINGS:
-        raise ValueError(f"more than {MAX_SETTINGS} usable grid settings; score them in several runs")
+    rows = settings.join(valid, "setting_id").collect()
     return [r.asDict() for r in sorted(rows, key=lambda r: r["setting_id"])]
 
 
@@ -72,14 +66,11 @@ def multi_setting_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Every point is paired with each usable setting through a literal array
     (a generator, no join), and all settings are scored in one pass as
-    separate groups, so the reports are read once. Each setting's list is a
-    top-k with its own literal limit.
+    separate groups, so the reports are read and the neighbours summed once.
     """
-    from functools import reduce
-
     from hotgrid.functions.grid import cell_id
     from hotgrid.operators.grid import points_of
-    from hotgrid.operators.scores import top_ranked
+    from hotgrid.operators.scores import top_ranked_per_group
     from hotgrid.plans.scoring import score_points_grouped
     from hotgrid.sources.tables import position_reports
 
@@ -101,9 +92,7 @@ def multi_setting_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     ]))
     expanded = pts.select("epoch_s", "lon", "lat", grids)
     scores, _ = score_points_grouped(expanded, ["setting_id"])
-    lists = [
-        top_ranked(scores.where(F.col("setting_id") == s["setting_id"]), int(s["top_k"]))
-        for s in chosen
-    ]
-    best = reduce(DataFrame.unionByName, lists)
+    longest = max(int(s["top_k"]) for s in chosen)
+    listed = F.create_map(*[F.lit(int(s[c])).cast("long") for s in chosen for c in ("setting_id", "top_k")])
+    best = top_ranked_per_group(scores, ["setting_id"], longest).where(F.col("rank") <= listed[F.col("setting_id")])
     return best.select("setting_id", cell_id().alias("id"), "gi", "rank")

@@ -167,13 +167,6 @@ def score_points(points: DataFrame, grid: GridSpec = DEFAULT_GRID, origin: int |
     return Scoring(gridded=gridded, cells=cells, stats=stats, scores=scores)
 
 
-def score_cell_table(cells: DataFrame) -> Scoring:
-    """Scores an existing cell table (``ix, iy, it, n_points, xi``)."""
-    stats = statistics_of(cells)
-    scores = score_cells(cells, literal_struct(stats))
-    return Scoring(gridded=cells, cells=cells, stats=stats, scores=scores)
-
-
 # Largest per-group table joined by broadcast; beyond it a shuffle join is used.
 BROADCAST_MAX_ROWS = 200_000
 

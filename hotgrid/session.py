@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -62,3 +64,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused path under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def folder_names_as_text(spark: SparkSession) -> Iterator[None]:
+    """Reads opened inside the block keep ``column=value`` folder names as strings.
+
+    Spark would otherwise turn a run named ``007`` into the number 7.
+    """
+    key = "spark.sql.sources.partitionColumnTypeInference.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

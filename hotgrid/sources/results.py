@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hotgrid.session import folder_names_as_text
+
 RESULT_SCHEMA = "id string, gi double"
 
 
@@ -14,16 +16,17 @@ def read_result_dirs(spark: SparkSession, root: str) -> DataFrame:
     Returns ``run_name, file_name, id, gi``. The header line of each part
     file is skipped and every data row is kept, the first one included.
     """
-    raw = (
-        spark.read.schema(RESULT_SCHEMA)
-        .option("header", True)
-        .option("pathGlobFilter", "*.csv")
-        .option("recursiveFileLookup", False)
-        .option("basePath", root)
-        .csv(root)
-    )
+    with folder_names_as_text(spark):
+        raw = (
+            spark.read.schema(RESULT_SCHEMA)
+            .option("header", True)
+            .option("pathGlobFilter", "*.csv")
+            .option("recursiveFileLookup", False)
+            .option("basePath", root)
+            .csv(root)
+        )
     return raw.select(
-        F.col("run_name").cast("string").alias("run_name"),
+        "run_name",
         F.col("_metadata.file_path").alias("file_name"),
         "id", "gi",
     )

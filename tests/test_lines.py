@@ -86,3 +86,32 @@ def test_feed_files_round_trip(spark, tmp_path):
     with pytest.raises(Exception):
         write_feed_files(df, root)
     assert os.path.isdir(root)
+
+
+def test_lines_of_a_file_are_read_exactly(spark, tmp_path):
+    from hotgrid.plans.jobs import BadLineError, text_hotspot_job
+
+    # Made-up feed files: a blank last line, carriage returns, and a numeric name.
+    for name, body in (("0012", "1 2 3.5 4.5\n\n"), ("b", "1 2 3.5 4.5\r\n5 6 7.5 8.5\r\n"), ("c", "x"), ("d", "")):
+        folder = tmp_path / f"file_name={name}"
+        folder.mkdir()
+        (folder / "part.txt").write_bytes(body.encode())
+    got = sorted((r.file_name, r.line_no, r.value) for r in read_feed_files(spark, str(tmp_path)).collect())
+    assert got == [("0012", 1, "1 2 3.5 4.5"), ("0012", 2, ""), ("b", 1, "1 2 3.5 4.5"), ("b", 2, "5 6 7.5 8.5"), ("c", 1, "x")]
+    with pytest.raises(BadLineError, match="line 2"):
+        text_hotspot_job(spark, str(tmp_path / "file_name=0012"), str(tmp_path / "never"))
+
+
+def test_a_trailing_carriage_return_makes_a_field_bad(spark):
+    rows = [("f", 1, "1 2 3.5 4.5\r"), ("f", 2, "1\r 2 3.5 4.5"), ("f", 3, "1 2 3.5\n 4.5")]
+    df = classify_lines(spark.createDataFrame(rows, "file_name string, line_no long, value string"))
+    assert [r.reason for r in df.orderBy("line_no").collect()] == ["lat", "epoch_s", "lon"]
+
+
+def test_a_report_in_two_files_is_relayed(spark, tmp_path):
+    from hotgrid.plans.feed_queries import relayed_lines
+
+    rows = [("a", 1, "1 2 3.5 4.5"), ("b", 7, "1 2 3.5 4.5"), ("b", 8, "9 2 3.5 4.5"), ("b", 9, "9 2 3.5 4.5")]
+    spark.createDataFrame(rows, "file_name string, line_no long, value string").write.parquet(
+        str(tmp_path / "report_lines.parquet"))
+    assert relayed_lines(spark, str(tmp_path)).count() == 1

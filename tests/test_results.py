@@ -156,3 +156,19 @@ def test_regions_and_summary_of_the_top_list(spark, sf001):
         assert s.peak_id == "_".join(map(str, peak))
         assert (s.ix_min, s.ix_max) == (min(c[0] for c in g), max(c[0] for c in g))
         assert (s.it_min, s.it_max) == (min(c[2] for c in g), max(c[2] for c in g))
+
+
+def test_numeric_run_names_stay_text(spark, tmp_path):
+    from hotgrid.plans.jobs import heat_map_job
+    from hotgrid.sources.results import read_result_dirs, write_result_dirs
+
+    rows = spark.createDataFrame(
+        [("007", "p", 1, "1_2_3", 1.5), ("008", "p", 1, "1_2_4", 2.5)],
+        "run_name string, file_name string, row_no long, id string, gi double")
+    write_result_dirs(rows, str(tmp_path / "runs"))
+    read = read_result_dirs(spark, str(tmp_path / "runs")).selectExpr("*", "1L as setting_id")
+    settings = spark.createDataFrame(
+        [(1, "default", 0.01, 0.01, 120, 10)],
+        "setting_id long, label string, step_x double, step_y double, step_minutes long, top_k long")
+    heat = heat_map_job(read, settings, str(tmp_path / "heat"))
+    assert sorted((r.run_name, r.ix, r.iy) for r in heat.collect()) == [("007", 1, 2), ("008", 1, 2)]
