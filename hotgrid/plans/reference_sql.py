@@ -96,6 +96,11 @@ TIME_BUCKETS_SQL = SCORING_CTES + "SELECT epoch_s, object_id, lon, lat, t0, it F
 
 GRID_POINTS_SQL = SCORING_CTES + "SELECT epoch_s, object_id, lon, lat, ix, iy, it, weight FROM g"
 
+TOP_GRID_POINTS_SQL = SCORING_CTES + """
+SELECT row_number() OVER (ORDER BY it DESC, ix DESC, iy DESC, round(weight, 6) DESC, object_id DESC) AS rank,
+       it, ix, iy, round(weight, 6) AS weight, object_id
+FROM g ORDER BY rank LIMIT 20"""
+
 CELL_COUNTS_SQL = SCORING_CTES + f"SELECT {CELL_ID} AS id, ix, iy, it, n_points FROM cells"
 
 MULTI_POINT_CELLS_SQL = CELL_COUNTS_SQL + " WHERE n_points > 1"

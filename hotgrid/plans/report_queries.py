@@ -66,6 +66,18 @@ def grid_points_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def top_grid_points(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` greatest grid points compared field by field: the latest ones on the grid.
+
+    The list is cut to ``n`` rows before they are ranked.
+    """
+    order = [F.col(c).desc() for c in ("it", "ix", "iy", "weight", "object_id")]
+    points = grid_points(report_points(spark, tables_dir)).select(
+        "it", "ix", "iy", F.round("weight", 6).alias("weight"), "object_id")
+    return points.orderBy(*order).limit(n).select(
+        F.row_number().over(Window.orderBy(*order)).cast("long").alias("rank"), "*")
+
+
 # --- cells and global statistics -----------------------------------------
 
 def cell_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

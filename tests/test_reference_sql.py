@@ -13,6 +13,7 @@ CASES = [
     (reports.time_origin_query, sql.TIME_ORIGIN_SQL, False),
     (reports.time_buckets, sql.TIME_BUCKETS_SQL, False),
     (reports.grid_points_query, sql.GRID_POINTS_SQL, False),
+    (reports.top_grid_points, sql.TOP_GRID_POINTS_SQL, True),
     (reports.cell_counts, sql.CELL_COUNTS_SQL, False),
     (reports.multi_point_cells, sql.MULTI_POINT_CELLS_SQL, False),
     (reports.cell_weights, sql.CELL_WEIGHTS_SQL, False),
