@@ -7,10 +7,10 @@ part file counts, the first one included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hotgrid.functions.grid import id_part, is_usable_id, trimmed_id
+from hotgrid.functions.grid import cell_id, id_part, is_usable_id, trimmed_id
 from hotgrid.work_tables import materialize
 
 
@@ -147,13 +147,53 @@ def cells_in_many_runs(decoded: DataFrame, min_runs: int = 2) -> DataFrame:
     per_cell = decoded.groupBy("setting_id", "ix", "iy", "it").agg(
         F.countDistinct("run_name").alias("n_runs")
     )
-    from hotgrid.functions.grid import cell_id
-
     return per_cell.where(F.col("n_runs") >= min_runs).select(
         "setting_id", cell_id().alias("id"), "n_runs"
     )
 
 
+def run_changes(decoded: DataFrame) -> DataFrame:
+    """Each run's cells compared with those of the run before it on the same grid setting.
+
+    Runs follow one another by name; a setting's first run has nothing to be
+    compared with. A cell counts once per run, with its highest score. Every
+    cell is sent to the comparison of its own run and to that of the next run,
+    where one grouping brings the two scores together.
+    """
+    cells = decoded.where(F.col("gi").isNotNull() & ~F.isnan("gi")).groupBy(
+        "setting_id", "run_name", "ix", "iy", "it").agg(F.max("gi").alias("gi"))
+    in_order = Window.partitionBy("setting_id").orderBy("run_name")
+    runs = decoded.where(F.col("gi").isNotNull() & ~F.isnan("gi")).select("setting_id", "run_name").distinct().select(
+        "setting_id", "run_name",
+        F.lag("run_name").over(in_order).alias("earlier"), F.lead("run_name").over(in_order).alias("later"),
+    )
+    none = F.lit(None).cast("double")
+    sides = F.inline(F.array(
+        F.struct(F.col("run_name").alias("run"), F.col("earlier").alias("prev_run_name"),
+                 F.col("gi").alias("now"), none.alias("prev")),
+        F.struct(F.col("later").alias("run"), F.col("run_name").alias("prev_run_name"),
+                 none.alias("now"), F.col("gi").alias("prev")),
+    ))
+    compared = (
+        cells.join(runs, ["setting_id", "run_name"])
+        .select("setting_id", "ix", "iy", "it", sides)
+        .where(F.col("run").isNotNull() & F.col("prev_run_name").isNotNull())
+        .groupBy("setting_id", "run", "prev_run_name", "ix", "iy", "it")
+        .agg(F.max("now").alias("gi"), F.max("prev").alias("prev_gi"))
+    )
+    change = (
+        F.when(F.col("prev_gi").isNull(), "entered").when(F.col("gi").isNull(), "left")
+        .when(F.col("gi") > F.col("prev_gi"), "up").when(F.col("gi") < F.col("prev_gi"), "down").otherwise("same")
+    )
+    return compared.select("setting_id", F.col("run").alias("run_name"), "prev_run_name", cell_id().alias("id"),
+                           "gi", "prev_gi", change.alias("change"))
+
+
+def latest_places(decoded: DataFrame, latest_run: Column) -> DataFrame:
+    """The distinct places ``ix, iy`` that the run named ``latest_run`` lists, at any time and score."""
+    return decoded.where(F.col("run_name") == latest_run).select("ix", "iy").distinct()
+
+
 def settings_check(settings: DataFrame) -> DataFrame:
     """Which grid settings are usable; the first failing check names the reason."""
     from hotgrid.functions.grid import is_finite

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hotgrid.operators import lines as L
-from hotgrid.sources.tables import report_lines
+from hotgrid.sources.tables import checked_lines, report_lines
 
 
 def points_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,5 +41,6 @@ def late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def relayed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed reports received in two or more files."""
-    return L.relayed_reports(L.parse_points(report_lines(spark, tables_dir)))
+    """Parsed reports received in two or more files, over raw and checked feed lines."""
+    lines = report_lines(spark, tables_dir).unionByName(checked_lines(spark, tables_dir))
+    return L.relayed_reports(L.parse_points(lines))

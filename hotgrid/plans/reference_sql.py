@@ -1,7 +1,7 @@
 """DuckDB SQL that states what the queries return, used to check them.
 
 The tables are registered as views under their own names
-(``position_reports``, ``report_lines``, ``cell_scores``, ``run_settings``).
+(``position_reports``, ``report_lines``, ``checked_lines``, ``cell_scores``, ``rerun_scores``, ``run_settings``).
 The SQL is written independently of the Spark code: neighbours are found by
 enumerating the 26 offsets and counted by enumeration too, rather than with
 the closed form the Spark plan uses. In DuckDB ``//`` is integer floor
@@ -224,7 +224,9 @@ SELECT file_name, line_no, epoch_s, lateness_s FROM (
   FROM c WHERE reason = 'good')
 WHERE lateness_s > 0"""
 
-RELAYED_LINES_SQL = LINE_CHECK_CTES + """
+ALL_LINES = "(SELECT * FROM report_lines UNION ALL SELECT * FROM checked_lines)"
+
+RELAYED_LINES_SQL = LINE_CHECK_CTES.replace("FROM report_lines", f"FROM {ALL_LINES}") + """
 SELECT CAST(f[1] AS BIGINT) AS epoch_s, CAST(f[2] AS BIGINT) AS object_id,
        CAST(f[3] AS DOUBLE) AS lon, CAST(f[4] AS DOUBLE) AS lat,
        count(DISTINCT file_name) AS n_files, count(*) AS n_lines
@@ -285,10 +287,33 @@ SELECT run_name, file_name, row_no, gi,
        dense_rank() OVER (PARTITION BY run_name ORDER BY gi DESC) AS dense_rank
 FROM cell_scores WHERE gi IS NOT NULL AND NOT isnan(gi)"""
 
-CELLS_IN_MANY_RUNS_SQL = DECODED_CTES + """
+ALL_SCORES = "(SELECT * FROM cell_scores UNION ALL SELECT * FROM rerun_scores)"
+
+CELLS_IN_MANY_RUNS_SQL = DECODED_CTES.replace("FROM cell_scores", f"FROM {ALL_SCORES}") + """
 SELECT setting_id, concat_ws('_', ix, iy, it) AS id, count(DISTINCT run_name) AS n_runs
 FROM u GROUP BY setting_id, ix, iy, it HAVING count(DISTINCT run_name) >= 2"""
 
+RERUN_CTES = DECODED_CTES.replace("FROM cell_scores", "FROM rerun_scores")
+
+RUN_CHANGES_SQL = RERUN_CTES + """,
+k AS (
+  SELECT setting_id, run_name, ix, iy, it, max(gi) AS gi FROM u
+  WHERE gi IS NOT NULL AND NOT isnan(gi) GROUP BY ALL
+),
+r AS (
+  SELECT setting_id, run_name, lag(run_name) OVER (PARTITION BY setting_id ORDER BY run_name) AS prev_run_name
+  FROM (SELECT DISTINCT setting_id, run_name FROM k)
+),
+now AS (SELECT k.*, r.prev_run_name FROM k JOIN r USING (setting_id, run_name) WHERE r.prev_run_name IS NOT NULL),
+old AS (
+  SELECT r.setting_id, r.run_name, r.prev_run_name, k.ix, k.iy, k.it, k.gi AS prev_gi
+  FROM r JOIN k ON k.setting_id = r.setting_id AND k.run_name = r.prev_run_name
+)
+SELECT setting_id, run_name, prev_run_name, concat_ws('_', ix, iy, it) AS id, gi, prev_gi,
+       CASE WHEN prev_gi IS NULL THEN 'entered' WHEN gi IS NULL THEN 'left'
+            WHEN gi > prev_gi THEN 'up' WHEN gi < prev_gi THEN 'down' ELSE 'same' END AS change
+FROM now FULL JOIN old USING (setting_id, run_name, prev_run_name, ix, iy, it)"""
+
 SETTINGS_CHECK_SQL = """
 SELECT setting_id, reason IS NULL AS valid, reason FROM (
   SELECT setting_id,
@@ -334,6 +359,62 @@ DAILY_TOP_HOTSPOTS_SQL = ranked_list(
     scoring_ctes(group_sql="DATE '1970-01-01' + CAST(epoch_s // 86400 AS INTEGER)"), "100"
 ) + f"SELECT grp AS day, rank, {CELL_ID} AS id, gi FROM listed ORDER BY rank"
 
+# Each day's list tested on the next day's points.
+HOTSPOT_BACKTEST_SQL = ranked_list(
+    scoring_ctes(group_sql="DATE '1970-01-01' + CAST(epoch_s // 86400 AS INTEGER)"), "100"
+) + """,
+hot AS (SELECT DISTINCT grp + 1 AS day, ix, iy FROM listed),
+days AS (SELECT grp AS day, count(*) AS n_points FROM g GROUP BY grp),
+hits AS (SELECT g.grp AS day, count(*) AS n FROM g JOIN hot ON hot.day = g.grp AND hot.ix = g.ix AND hot.iy = g.iy
+         GROUP BY g.grp),
+v AS (
+  SELECT day, (SELECT count(*) FROM hot WHERE hot.day = days.day) AS n_places, n_points,
+         coalesce((SELECT n FROM hits WHERE hits.day = days.day), 0) AS n_hits,
+         (SELECT count(*) FROM (SELECT DISTINCT ix, iy FROM g)) AS used
+  FROM days
+)
+SELECT day, n_places, n_points, n_hits, n_hits / n_points AS hit_rate, n_places / used AS area_share,
+       (n_hits / n_points) / (n_places / used) AS gain
+FROM v WHERE n_places > 0"""
+
+
+def metres(a: str, b: str) -> str:
+    """Great-circle distance between the positions of rows ``a`` and ``b``."""
+    return f"""(2 * 6371000 * asin(sqrt(least(1, sin(radians({b}lat - {a}lat) / 2) ^ 2
+      + cos(radians({a}lat)) * cos(radians({b}lat)) * sin(radians({b}lon - {a}lon) / 2) ^ 2))))"""
+
+
+IMPLAUSIBLE_REPORTS_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM ({REPORT_POINTS})),
+o AS (
+  SELECT *, lag(epoch_s) OVER w AS b_s, lag(lon) OVER w AS b_lon, lag(lat) OVER w AS b_lat,
+         lead(epoch_s) OVER w AS a_s, lead(lon) OVER w AS a_lon, lead(lat) OVER w AS a_lat
+  FROM p WHERE abs(lon) <= 180 AND abs(lat) <= 90
+  WINDOW w AS (PARTITION BY object_id ORDER BY epoch_s, lon, lat)
+),
+m AS (SELECT *, {metres("", "b_")} AS b_m, {metres("", "a_")} AS a_m FROM o)
+SELECT epoch_s, object_id, lon, lat, 'range' AS reason FROM p WHERE abs(lon) > 180 OR abs(lat) > 90
+UNION ALL
+SELECT epoch_s, object_id, lon, lat, 'jump' FROM m
+WHERE b_m > 10000 AND a_m > 10000 AND b_m > 50 * (epoch_s - b_s) AND a_m > 50 * (a_s - epoch_s)"""
+
+VESSEL_HOURS_SQL = f"""
+WITH p AS (
+  SELECT * FROM ({REPORT_POINTS})
+  QUALIFY row_number() OVER (PARTITION BY object_id, epoch_s ORDER BY lon DESC, lat DESC) = 1
+),
+q AS (
+  SELECT object_id, epoch_s, lon, lat, lead(epoch_s) OVER (PARTITION BY object_id ORDER BY epoch_s) - epoch_s AS s
+  FROM p
+),
+c AS (
+  SELECT CAST(ceil(lon / 0.01::DOUBLE) AS BIGINT) AS ix, CAST(ceil(lat / 0.01::DOUBLE) AS BIGINT) AS iy, object_id, s
+  FROM q WHERE s <= 21600
+)
+SELECT ix, iy, ix * 0.01::DOUBLE AS lon, iy * 0.01::DOUBLE AS lat, sum(s) / 3600 AS vessel_hours,
+       count(DISTINCT object_id) AS n_vessels
+FROM c GROUP BY ix, iy"""
+
 # Usable grid settings: every step and the list length positive and finite.
 USABLE_SETTINGS = """
   SELECT * FROM run_settings
@@ -417,6 +498,9 @@ GOOD_LINE_POINTS = f"""
 
 TEXT_HOTSPOT_JOB_QUARANTINE_SQL = ranked_list(scoring_ctes(GOOD_LINE_POINTS)) + f"SELECT {CELL_ID} AS id, gi FROM listed ORDER BY rank"
 
+TEXT_HOTSPOT_JOB_SQL = ranked_list(scoring_ctes(GOOD_LINE_POINTS.replace("FROM report_lines", "FROM checked_lines"))) + f"""
+SELECT {CELL_ID} AS id, gi FROM listed ORDER BY rank"""
+
 HOTSPOT_JOB_RESTART_SQL = TEXT_HOTSPOT_JOB_QUARANTINE_SQL
 
 GRID_STATISTICS_JOB_SQL = scoring_ctes(GOOD_LINE_POINTS) + """
@@ -431,6 +515,17 @@ STREAM_LINE_INGEST_SQL = POINTS_SCAN_SQL
 
 HEAT_MAP_JOB_SQL = HEAT_DENSITY_SQL
 
+# Visits to the places of the latest run on the default grid.
+STREAM_PLACE_WATCH_SQL = RERUN_CTES + f""",
+w AS (
+  SELECT DISTINCT ix, iy FROM u WHERE setting_id = 1
+    AND run_name = (SELECT max(run_name) FROM rerun_scores WHERE setting_id = 1)
+)
+SELECT object_id, ix, iy, min(epoch_s) AS first_seen, max(epoch_s) AS last_seen, count(*) AS n_points
+FROM (SELECT *, CAST(ceil(lon / 0.01::DOUBLE) AS BIGINT) AS ix, CAST(ceil(lat / 0.01::DOUBLE) AS BIGINT) AS iy
+      FROM ({REPORT_POINTS})) JOIN w USING (ix, iy)
+GROUP BY object_id, ix, iy"""
+
 STREAM_DEDUP_REPORTS_SQL = "SELECT DISTINCT epoch_s, object_id, lon, lat FROM position_reports"
 
 

@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hotgrid.functions.grid import DEFAULT_GRID, cell_id, utc_day
+from hotgrid.functions.grid import DEFAULT_GRID, cell_id, snap, utc_day
 from hotgrid.operators.cells import cell_values, grid_statistics, with_id
 from hotgrid.operators.grid import grid_points, invalid_reports as invalid_rows, points_of, time_origin
 from hotgrid.operators.neighbors import neighbour_pairs, neighbour_sums, with_neighbour_count
 from hotgrid.operators.scores import score_cells, top_ranked, top_ranked_per_group
+from hotgrid.operators.tracks import hours_per_place, implausible_points
 from hotgrid.plans.scoring import (
     DEFAULT_TOP_K,
     literal_struct,
@@ -249,12 +250,42 @@ def top_cells_per_bucket(spark: SparkSession, tables_dir: str, n: int = 10) -> D
 
 def daily_top_hotspots(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """Each UTC day scored on its own (own origin, box and moments); its best ``n`` cells."""
+    return with_id(_daily_best(spark, tables_dir, n)).select("day", "rank", "id", "gi")
+
+
+def _daily_best(spark: SparkSession, tables_dir: str, n: int) -> DataFrame:
     pts = report_points(spark, tables_dir).withColumn(
         "day", utc_day("epoch_s")
     )
     scores, _ = score_points_grouped(pts, ["day"], DEFAULT_GRID)
-    best = top_ranked_per_group(scores, ["day"], n)
-    return with_id(best).select("day", "rank", "id", "gi")
+    return top_ranked_per_group(scores, ["day"], n)
+
+
+def hotspot_backtest(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    """How well each day's hot spots foretell where the next day's traffic is.
+
+    ``gain`` compares the share of the next day's points that fall on the hot
+    places with the share of all used places that these are: 1 is no better
+    than chance. The reports are counted per day and place once; the lists
+    hold at most ``n`` places a day.
+    """
+    counts = materialize(
+        report_points(spark, tables_dir).groupBy(
+            utc_day("epoch_s").alias("day"),
+            snap("lon", DEFAULT_GRID.step_x).alias("ix"), snap("lat", DEFAULT_GRID.step_y).alias("iy"),
+        ).agg(F.count(F.lit(1)).alias("points")), "day-places")
+    places = counts.select("ix", "iy").distinct().select(F.count(F.lit(1))).scalar()
+    hot = materialize(_daily_best(spark, tables_dir, n).select(
+        F.date_add("day", 1).alias("day"), "ix", "iy").distinct(), "hot-places").withColumn("hot", F.lit(True))
+    listed = hot.groupBy("day").agg(F.count(F.lit(1)).alias("n_places"))
+    tested = counts.join(hot, ["day", "ix", "iy"], "left").groupBy("day").agg(
+        F.sum("points").alias("n_points"),
+        F.coalesce(F.sum(F.when(F.col("hot"), F.col("points"))), F.lit(0)).cast("long").alias("n_hits"),
+    )
+    hit_rate, area_share = F.col("n_hits") / F.col("n_points"), F.col("n_places") / places
+    return tested.join(listed, "day").select(
+        "day", "n_places", "n_points", "n_hits", hit_rate.alias("hit_rate"), area_share.alias("area_share"),
+        (hit_rate / area_share).alias("gain"))
 
 
 # Study area and week of the area query: lon, lat (degrees) and [start, end) seconds.
@@ -274,6 +305,18 @@ def hotspots_in_area(spark: SparkSession, tables_dir: str, area: tuple = STUDY_A
     return _ranked(score_points(points_of(reports)).top(n))
 
 
+# --- vessel tracks ---------------------------------------------------------------
+
+def implausible_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positions that no vessel can have sent; a single one stretches the grid and changes every score."""
+    return implausible_points(report_points(spark, tables_dir))
+
+
+def vessel_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traffic density map: the hours that vessels spent in each place."""
+    return hours_per_place(report_points(spark, tables_dir))
+
+
 # --- activity profiles --------------------------------------------------------
 
 def reports_per_bucket(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hotgrid.operators import results as R
-from hotgrid.sources.tables import cell_scores, run_settings
+from hotgrid.sources.tables import cell_scores, rerun_scores, run_settings
 
 
 def cell_id_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +46,13 @@ def run_score_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cells_in_many_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells that several runs on the same grid list: persistent hot spots."""
-    return R.cells_in_many_runs(R.decode_ids(cell_scores(spark, tables_dir)))
+    rows = cell_scores(spark, tables_dir).unionByName(rerun_scores(spark, tables_dir))
+    return R.cells_in_many_runs(R.decode_ids(rows))
+
+
+def run_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which cells entered, left, rose or fell from each repeated run to the next on its grid."""
+    return R.run_changes(R.decode_ids(rerun_scores(spark, tables_dir)))
 
 
 def settings_check(spark: SparkSession, tables_dir: str) -> DataFrame:

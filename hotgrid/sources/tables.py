@@ -36,11 +36,21 @@ def report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "report_lines", REPORT_LINES_SCHEMA)
 
 
+def checked_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed lines that their sender has checked; same columns as ``report_lines``."""
+    return read_table(spark, tables_dir, "checked_lines", REPORT_LINES_SCHEMA)
+
+
 def cell_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of earlier result files (``id,gi``) with run, file and row number."""
     return read_table(spark, tables_dir, "cell_scores", CELL_SCORES_SCHEMA)
 
 
+def rerun_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Result rows of runs repeated on the same grids; same columns as ``cell_scores``."""
+    return read_table(spark, tables_dir, "rerun_scores", CELL_SCORES_SCHEMA)
+
+
 def run_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grid settings a run may use."""
     return read_table(spark, tables_dir, "run_settings", RUN_SETTINGS_SCHEMA)

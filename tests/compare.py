@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("position_reports", "report_lines", "cell_scores", "run_settings")
+TABLES = ("position_reports", "report_lines", "checked_lines", "cell_scores", "rerun_scores", "run_settings")
 
 
 def data_dir(scale: str) -> str:

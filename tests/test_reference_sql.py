@@ -48,11 +48,15 @@ CASES = [
     (results.result_run_summary, sql.RESULT_RUN_SUMMARY_SQL, False),
     (results.run_score_ranks, sql.RUN_SCORE_RANKS_SQL, False),
     (results.cells_in_many_runs, sql.CELLS_IN_MANY_RUNS_SQL, False),
+    (results.run_changes, sql.RUN_CHANGES_SQL, False),
     (results.settings_check, sql.SETTINGS_CHECK_SQL, False),
     (reports.gi_star_scores, sql.GI_STAR_SCORES_SQL, False),
     (reports.top_hotspots_distinct_reports, sql.TOP_HOTSPOTS_DISTINCT_REPORTS_SQL, True),
     (reports.hotspots_in_area, sql.HOTSPOTS_IN_AREA_SQL, True),
     (reports.daily_top_hotspots, sql.DAILY_TOP_HOTSPOTS_SQL, False),
+    (reports.hotspot_backtest, sql.HOTSPOT_BACKTEST_SQL, False),
+    (reports.implausible_reports, sql.IMPLAUSIBLE_REPORTS_SQL, False),
+    (reports.vessel_hours, sql.VESSEL_HOURS_SQL, False),
     (results.multi_setting_hotspots, sql.MULTI_SETTING_HOTSPOTS_SQL, False),
     (reports.hotspot_visitors, sql.HOTSPOT_VISITORS_SQL, True),
     (reports.heat_density_from_reports, sql.HEAT_DENSITY_FROM_REPORTS_SQL, False),
