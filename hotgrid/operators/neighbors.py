@@ -25,16 +25,23 @@ NEIGHBOUR_OFFSETS = tuple(
 )
 
 
-def _offsets(include_self: bool) -> Column:
-    offs = NEIGHBOUR_OFFSETS + (((0, 0, 0),) if include_self else ())
-    return F.inline(F.array(*[
-        F.struct(F.lit(dx).cast("long").alias("dx"), F.lit(dy).cast("long").alias("dy"),
-                 F.lit(dt).cast("long").alias("dt"))
-        for dx, dy, dt in offs
+def to_neighbours(cells: DataFrame, include_self: bool = False) -> DataFrame:
+    """Every row of ``cells`` once per neighbour, ``ix, iy, it`` being the neighbour's.
+
+    All other columns are carried along.
+    """
+    offsets = F.inline(F.array(*[
+        F.struct(F.lit(dx).cast("long").alias("_dx"), F.lit(dy).cast("long").alias("_dy"),
+                 F.lit(dt).cast("long").alias("_dt"))
+        for dx, dy, dt in NEIGHBOUR_OFFSETS + (((0, 0, 0),) if include_self else ())
     ]))
+    return cells.select("*", offsets).withColumns({
+        "ix": F.col("ix") + F.col("_dx"), "iy": F.col("iy") + F.col("_dy"), "it": F.col("it") + F.col("_dt"),
+    }).drop("_dx", "_dy", "_dt")
 
 
-def _inside(bounds: Column) -> Column:
+def inside(bounds: Column) -> Column:
+    """Whether a cell lies in the box that the struct ``bounds`` gives."""
     return (
         F.col("ix").between(bounds["ix_min"], bounds["ix_max"])
         & F.col("iy").between(bounds["iy_min"], bounds["iy_max"])
@@ -49,16 +56,9 @@ def neighbour_pairs(cells: DataFrame, bounds: Column, value: str = "xi", include
     from_it`` and the sender's ``value``. ``bounds`` is a struct with the six
     box bounds (see ``grid_statistics``).
     """
-    expanded = cells.select(
-        F.col("ix").alias("from_ix"), F.col("iy").alias("from_iy"), F.col("it").alias("from_it"),
-        F.col(value), _offsets(include_self),
-    )
-    return expanded.select(
-        (F.col("from_ix") + F.col("dx")).alias("ix"),
-        (F.col("from_iy") + F.col("dy")).alias("iy"),
-        (F.col("from_it") + F.col("dt")).alias("it"),
-        "from_ix", "from_iy", "from_it", value,
-    ).where(_inside(bounds))
+    sent = cells.select(
+        "ix", "iy", "it", F.col("ix").alias("from_ix"), F.col("iy").alias("from_iy"), F.col("it").alias("from_it"), value)
+    return to_neighbours(sent, include_self).where(inside(bounds))
 
 
 def neighbour_sums(cells: DataFrame, bounds: Column, value: str = "xi", include_self: bool = False,
@@ -68,13 +68,7 @@ def neighbour_sums(cells: DataFrame, bounds: Column, value: str = "xi", include_
     The cell's own value is left out unless ``include_self``. Cells whose
     neighbourhood holds no occupied cell get no row.
     """
-    expanded = cells.select("ix", "iy", "it", F.col(value), _offsets(include_self))
-    moved = expanded.select(
-        (F.col("ix") + F.col("dx")).alias("ix"),
-        (F.col("iy") + F.col("dy")).alias("iy"),
-        (F.col("it") + F.col("dt")).alias("it"),
-        F.col(value),
-    ).where(_inside(bounds))
+    moved = to_neighbours(cells.select("ix", "iy", "it", value), include_self).where(inside(bounds))
     return moved.groupBy("ix", "iy", "it").agg(F.sum(value).cast("double").alias(out))
 
 

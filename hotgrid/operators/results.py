@@ -25,14 +25,10 @@ def decode_ids(rows: DataFrame) -> DataFrame:
 def georeference(decoded: DataFrame, settings: DataFrame) -> DataFrame:
     """Adds ``lon = ix * step_x`` and ``lat = iy * step_y`` from each run's grid setting.
 
-    Each axis uses its own step, and a cell maps to its upper edge. The
-    settings table has one row per setting and is broadcast only after its
-    size is checked.
+    Each axis uses its own step, and a cell maps to its upper edge.
     """
-    from hotgrid.plans.scoring import join_small
-
     steps = settings.select("setting_id", "step_x", "step_y")
-    joined = join_small(decoded, steps, ["setting_id"], how="left")
+    joined = decoded.join(steps, "setting_id", "left")
     return joined.withColumns({
         "lon": F.col("ix") * F.col("step_x"),
         "lat": F.col("iy") * F.col("step_y"),

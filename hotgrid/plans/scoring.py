@@ -28,6 +28,7 @@ from hotgrid.operators.cells import (
     population,
 )
 from hotgrid.operators.grid import grid_points
+from hotgrid.operators.neighbors import inside, to_neighbours
 from hotgrid.operators.scores import getis_ord, score_cells, top_ranked
 from hotgrid.work_tables import materialize
 
@@ -167,25 +168,6 @@ def score_points(points: DataFrame, grid: GridSpec = DEFAULT_GRID, origin: int |
     return Scoring(gridded=gridded, cells=cells, stats=stats, scores=scores)
 
 
-# Largest per-group table joined by broadcast; beyond it a shuffle join is used.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Joins a per-group table to a large one, broadcasting it only when its
-    row count is checked to be at most ``max_rows``.
-
-    Per-group tables have one row per group. When there are few groups a
-    shuffle join on the group key would send a whole group to one task, so
-    the broadcast is the plan we want; when there are many groups the rows
-    spread over many tasks and a shuffle join is fine.
-    """
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
-
 def score_points_grouped(points: DataFrame, group: list[str], grid: GridSpec | None = None) -> tuple[DataFrame, DataFrame]:
     """Scores every group of points on its own: own ``t0``, box, ``n``, mean, deviation.
 
@@ -194,7 +176,8 @@ def score_points_grouped(points: DataFrame, group: list[str], grid: GridSpec | N
     example after a join with grid settings). Returns ``(scores, stats)``:
     scores are ``group..., ix, iy, it, k, sumxi, gi`` and stats one row per
     group. Cells and stats are checkpointed once so that later stages read
-    the small tables instead of the points.
+    the small tables instead of the points, and Spark picks each join from
+    their written sizes.
     """
     if grid is not None:
         points = points.select(
@@ -204,7 +187,7 @@ def score_points_grouped(points: DataFrame, group: list[str], grid: GridSpec | N
         )
     params = ["step_x", "step_y", "bucket_s"]
     origins = materialize(points.groupBy(*group).agg(F.min("epoch_s").alias("t0")))
-    p = join_small(points, origins, group)
+    p = points.join(origins, group)
     d = F.col("epoch_s") - F.col("t0")
     it = ((d - F.pmod(d, F.col("bucket_s"))) / F.col("bucket_s")).cast("long")
     u = F.col("lon") / F.col("step_x")
@@ -231,27 +214,11 @@ def score_points_grouped(points: DataFrame, group: list[str], grid: GridSpec | N
     mean, stddev = mean_and_deviation(F.col("sum_x"), F.col("sum_x2"), F.col("n"))
     stats = materialize(stats.withColumn("mean", mean).withColumn("stddev", stddev))
 
-    from hotgrid.operators.neighbors import NEIGHBOUR_OFFSETS
-
-    offsets = F.inline(F.array(*[
-        F.struct(F.lit(dx).cast("long").alias("dx"), F.lit(dy).cast("long").alias("dy"),
-                 F.lit(dt).cast("long").alias("dt"))
-        for dx, dy, dt in NEIGHBOUR_OFFSETS
-    ]))
     # Bounds join the cells (one row per cell) before the 26-way expansion.
-    bounds = stats.select(*group, *BOUND_COLUMNS)
-    bounded = join_small(cells.select(*group, "ix", "iy", "it", "xi"), bounds, group)
-    moved = bounded.select(*group, *BOUND_COLUMNS, "ix", "iy", "it", "xi", offsets).select(
-        *group, *BOUND_COLUMNS, (F.col("ix") + F.col("dx")).alias("ix"), (F.col("iy") + F.col("dy")).alias("iy"),
-        (F.col("it") + F.col("dt")).alias("it"), "xi",
-    )
-    inside = moved.where(
-        F.col("ix").between(F.col("ix_min"), F.col("ix_max"))
-        & F.col("iy").between(F.col("iy_min"), F.col("iy_max"))
-        & F.col("it").between(F.col("it_min"), F.col("it_max"))
-    )
-    sums = inside.groupBy(*group, "ix", "iy", "it").agg(F.sum("xi").alias("sumxi"))
-    withstats = join_small(sums, stats.select(*group, *BOUND_COLUMNS, "n", "mean", "stddev"), group)
+    bounded = cells.select(*group, "ix", "iy", "it", "xi").join(stats.select(*group, *BOUND_COLUMNS), group)
+    moved = to_neighbours(bounded).where(inside(F.struct(*BOUND_COLUMNS)))
+    sums = moved.groupBy(*group, "ix", "iy", "it").agg(F.sum("xi").alias("sumxi"))
+    withstats = sums.join(stats.select(*group, *BOUND_COLUMNS, "n", "mean", "stddev"), group)
     k = neighbour_count(
         "ix", "iy", "it", *[F.col(c) for c in BOUND_COLUMNS]
     )
