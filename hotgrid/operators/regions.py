@@ -23,9 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotgrid.functions.grid import cell_id
-from hotgrid.operators.neighbors import NEIGHBOUR_OFFSETS, to_neighbours
+from hotgrid.operators.neighbors import NEIGHBOUR_OFFSETS
 from hotgrid.work_tables import materialize
 
+MAX_ROUNDS = 200
+
 
 def _node(prefix: str = "") -> F.Column:
     return F.struct(
@@ -39,8 +41,18 @@ def touching_edges(cells: DataFrame) -> DataFrame:
     Each cell proposes its 26 neighbour keys and an equi-join on the key
     keeps those that are cells too: at most 26 edges per cell.
     """
+    offsets = F.inline(F.array(*[
+        F.struct(F.lit(dx).cast("long").alias("dx"), F.lit(dy).cast("long").alias("dy"),
+                 F.lit(dt).cast("long").alias("dt"))
+        for dx, dy, dt in NEIGHBOUR_OFFSETS
+    ]))
     base = cells.select("ix", "iy", "it")
-    proposed = to_neighbours(base.withColumn("u", _node()))
+    proposed = base.select(_node().alias("u"), "ix", "iy", "it", offsets).select(
+        "u",
+        (F.col("ix") + F.col("dx")).alias("ix"),
+        (F.col("iy") + F.col("dy")).alias("iy"),
+        (F.col("it") + F.col("dt")).alias("it"),
+    )
     return proposed.join(base, ["ix", "iy", "it"]).select("u", _node().alias("v"))
 
 
@@ -77,7 +89,7 @@ def _is_star_forest(adj: DataFrame) -> bool:
 
 
 # Edge of the blocks inside which components are first labelled, in cells.
-LOCAL_BLOCK = 64
+LOCAL_BLOCK = 16
 LABEL_SCHEMA = "ix long, iy long, it long, lx long, ly long, lt long"
 _HALF_OFFSETS = [o for o in NEIGHBOUR_OFFSETS if o > (0, 0, 0)]
 
@@ -140,7 +152,7 @@ def star_components(edges: DataFrame, symmetric: bool = False) -> DataFrame:
     """
     adj = edges if symmetric else materialize(_both_ways(edges))
     previous = adj.count()
-    while True:
+    for _ in range(MAX_ROUNDS):
         adj = materialize(_both_ways(_small_star(_both_ways(_large_star(adj)))))
         # A star forest is a fixed point of both steps, so the edge count
         # (read from the table's metadata) stops changing; only then is the
@@ -149,6 +161,8 @@ def star_components(edges: DataFrame, symmetric: bool = False) -> DataFrame:
         if edges_now == previous and _is_star_forest(adj):
             break
         previous = edges_now
+    else:
+        raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
     return adj.where(F.col("v") < F.col("u")).groupBy("u").agg(F.min("v").alias("label"))
 
 
