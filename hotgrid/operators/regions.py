@@ -10,8 +10,7 @@ the data is skewed); the iterative algorithm then only merges local
 components across block borders. Each round is a grouped minimum and a join
 over the edge table, so no component ever has to fit in one task, and the
 number of rounds grows with the logarithm of the component size rather than
-its diameter. The edge table is checkpointed every round to keep the
-lineage short.
+its diameter. The edge table is written every round to keep the lineage short.
 
 Nodes are ``struct(ix, iy, it)`` values; struct order is lexicographic, so a
 component's smallest node is its smallest cell by (ix, iy, it).
@@ -19,77 +18,45 @@ component's smallest node is its smallest cell by (ix, iy, it).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hotgrid.functions.grid import cell_id
-from hotgrid.operators.neighbors import NEIGHBOUR_OFFSETS
+from hotgrid.operators.neighbors import NEIGHBOUR_OFFSETS, to_neighbours
 from hotgrid.work_tables import materialize
 
-MAX_ROUNDS = 200
 
-
-def _node(prefix: str = "") -> F.Column:
-    return F.struct(
-        F.col(f"{prefix}ix").alias("ix"), F.col(f"{prefix}iy").alias("iy"), F.col(f"{prefix}it").alias("it")
-    )
-
-
-def touching_edges(cells: DataFrame) -> DataFrame:
-    """Directed edges ``u -> v`` between touching cells (both directions present).
-
-    Each cell proposes its 26 neighbour keys and an equi-join on the key
-    keeps those that are cells too: at most 26 edges per cell.
-    """
-    offsets = F.inline(F.array(*[
-        F.struct(F.lit(dx).cast("long").alias("dx"), F.lit(dy).cast("long").alias("dy"),
-                 F.lit(dt).cast("long").alias("dt"))
-        for dx, dy, dt in NEIGHBOUR_OFFSETS
-    ]))
-    base = cells.select("ix", "iy", "it")
-    proposed = base.select(_node().alias("u"), "ix", "iy", "it", offsets).select(
-        "u",
-        (F.col("ix") + F.col("dx")).alias("ix"),
-        (F.col("iy") + F.col("dy")).alias("iy"),
-        (F.col("it") + F.col("dt")).alias("it"),
-    )
-    return proposed.join(base, ["ix", "iy", "it"]).select("u", _node().alias("v"))
+def _node(x: str = "ix", y: str = "iy", t: str = "it") -> Column:
+    return F.struct(F.col(x).alias("ix"), F.col(y).alias("iy"), F.col(t).alias("it"))
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).where(
-        F.col("u") != F.col("v")
-    ).distinct()
+    """Each link once per direction; ``changed`` if any of its copies is."""
+    back = edges.select(F.col("v").alias("u"), F.col("u").alias("v"), "changed")
+    return edges.select("u", "v", "changed").unionByName(back).where(F.col("u") != F.col("v")).groupBy("u", "v").agg(
+        F.max("changed").alias("changed"))
 
 
 def _large_star(adj: DataFrame) -> DataFrame:
-    """Links every neighbour larger than ``u`` to the smallest node around ``u``."""
-    mins = adj.groupBy("u").agg(F.min("v").alias("mv")).select("u", F.least("u", "mv").alias("m"))
-    return adj.join(mins, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    """Links every neighbour larger than ``u`` to the smallest node around ``u``, ``u`` included.
 
-
-def _small_star(adj: DataFrame) -> DataFrame:
-    """Links ``u`` and its smaller neighbours to the smallest of them."""
-    smaller = adj.where(F.col("v") < F.col("u"))
-    mins = smaller.groupBy("u").agg(F.min("v").alias("m"))
-    moved = smaller.join(mins, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    own = mins.select("u", F.col("m").alias("v"))
-    return moved.unionByName(own).where(F.col("u") != F.col("v"))
+    Every link of the result leads from a node to a smaller one.
+    """
+    least = adj.groupBy("u").agg(F.min("v").alias("v")).select("u", F.least("u", "v").alias("m"))
+    return adj.join(least, "u").where(F.col("v") > F.col("u")).select(
+        F.col("v").alias("u"), F.col("m").alias("v"), (F.col("m") != F.col("u")).alias("changed"))
 
 
-def _is_star_forest(adj: DataFrame) -> bool:
-    """Every component is a star around its smallest node: each node has at
-    most one smaller neighbour, and no such smaller neighbour has one itself.
-    One job answers both."""
-    down = adj.where(F.col("v") < F.col("u"))
-    highs = down.groupBy(F.col("u").alias("n")).agg(F.count(F.lit(1)).alias("smaller"))
-    lows = down.select(F.col("v").alias("n")).distinct().withColumn("is_low", F.lit(True))
-    broken = highs.join(lows, "n", "left").where((F.col("smaller") > 1) | F.col("is_low").isNotNull())
-    return broken.limit(1).count() == 0
+def _small_star(down: DataFrame) -> DataFrame:
+    """Links ``u`` and its smaller neighbours to the smallest of them."""
+    least = down.groupBy("u").agg(F.min("v").alias("m"), F.max("changed").alias("changed"))
+    moved = down.join(least.select("u", "m"), "u").where(F.col("v") != F.col("m")).select(
+        F.col("v").alias("u"), F.col("m").alias("v"), F.lit(True).alias("changed"))
+    return moved.unionByName(least.select("u", F.col("m").alias("v"), "changed"))
 
 
 # Edge of the blocks inside which components are first labelled, in cells.
-LOCAL_BLOCK = 16
+LOCAL_BLOCK = 64
 LABEL_SCHEMA = "ix long, iy long, it long, lx long, ly long, lt long"
 _HALF_OFFSETS = [o for o in NEIGHBOUR_OFFSETS if o > (0, 0, 0)]
 
@@ -144,26 +111,17 @@ def local_labels(cells: DataFrame, block: int = LOCAL_BLOCK) -> DataFrame:
     return keyed.groupBy("bx", "by", "bt").applyInPandas(_label_block, LABEL_SCHEMA)
 
 
-def star_components(edges: DataFrame, symmetric: bool = False) -> DataFrame:
-    """``u, label`` for every node of an edge list: its component's smallest node.
+def star_components(edges: DataFrame) -> DataFrame:
+    """``u, label`` of every node that isn't the smallest of its component: the node that is.
 
-    With ``symmetric`` the edges already hold both directions, without
-    self-loops or copies, and are used as they are.
+    ``edges`` has ``u, v`` in any direction; copies and self-loops do no harm.
+    The rounds end with the first one that changes no link. Each component is
+    then a star around its smallest node.
     """
-    adj = edges if symmetric else materialize(_both_ways(edges))
-    previous = adj.count()
-    for _ in range(MAX_ROUNDS):
-        adj = materialize(_both_ways(_small_star(_both_ways(_large_star(adj)))))
-        # A star forest is a fixed point of both steps, so the edge count
-        # (read from the table's metadata) stops changing; only then is the
-        # full check worth a job.
-        edges_now = adj.count()
-        if edges_now == previous and _is_star_forest(adj):
-            break
-        previous = edges_now
-    else:
-        raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
-    return adj.where(F.col("v") < F.col("u")).groupBy("u").agg(F.min("v").alias("label"))
+    adj = materialize(_both_ways(edges.select("u", "v", F.lit(True).alias("changed"))), "links")
+    while not adj.where("changed").isEmpty():
+        adj = materialize(_both_ways(_small_star(_large_star(adj))), "links")
+    return adj.where(F.col("v") < F.col("u")).select("u", F.col("v").alias("label"))
 
 
 def component_labels(cells: DataFrame) -> DataFrame:
@@ -173,30 +131,14 @@ def component_labels(cells: DataFrame) -> DataFrame:
     components of neighbouring blocks go through the iterative algorithm,
     whose graph is then much smaller and shallower than the cell graph.
     """
-    local = materialize(local_labels(cells))
-    lab = local.select(_node().alias("c"), F.struct(
-        F.col("lx").alias("ix"), F.col("ly").alias("iy"), F.col("lt").alias("it")).alias("local"))
-    edges = touching_edges(cells)
-    links = (
-        edges.join(lab.withColumnRenamed("c", "u").withColumnRenamed("local", "lu"), "u")
-        .join(lab.withColumnRenamed("c", "v").withColumnRenamed("local", "lv"), "v")
-        .where(F.col("lu") != F.col("lv"))
-        .select(F.col("lu").alias("u"), F.col("lv").alias("v"))
-    )
-    # Touching is symmetric, so the links already come in both directions.
-    adj = materialize(_both_ways(links))
-    merged = star_components(adj, symmetric=True) if adj.limit(1).count() else None
-    out = lab
-    if merged is not None:
-        out = lab.join(merged.withColumnRenamed("u", "local"), "local", "left").select(
-            "c", F.coalesce("label", "local").alias("label"))
-    else:
-        out = lab.select("c", F.col("local").alias("label"))
-    return out.select(
-        F.col("c.ix").alias("ix"), F.col("c.iy").alias("iy"), F.col("c.it").alias("it"),
-        F.col("label.ix").alias("label_ix"), F.col("label.iy").alias("label_iy"),
-        F.col("label.it").alias("label_it"),
-    )
+    local = materialize(local_labels(cells), "local_labels").select("ix", "iy", "it", _node("lx", "ly", "lt").alias("local"))
+    block = F.struct(*[F.floor(F.col(c) / LOCAL_BLOCK) for c in ("ix", "iy", "it")])
+    sent = to_neighbours(local.withColumnRenamed("local", "u").withColumn("_from", block)).where(block != F.col("_from"))
+    links = sent.join(local.withColumnRenamed("local", "v"), ["ix", "iy", "it"])
+    merged = star_components(links).withColumnRenamed("u", "local")
+    label = F.coalesce("label", "local")
+    return local.join(merged, "local", "left").select("ix", "iy", "it", *[
+        label[c].alias(f"label_{c}") for c in ("ix", "iy", "it")])
 
 
 def regions(cells: DataFrame) -> DataFrame:
