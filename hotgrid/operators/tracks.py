@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hotgrid.functions.grid import DEFAULT_GRID, GridSpec, col, floor_div, snap
+from hotgrid.functions.grid import DEFAULT_GRID, GridSpec, floor_div, snap
+from hotgrid.functions.sphere import distance_m
 
 CHUNK_SECONDS = 4 * 3600
-EARTH_RADIUS_M = 6_371_000.0
+POINT_COLUMNS = ["epoch_s", "object_id", "lon", "lat"]
 
 
 def in_chunks(points: DataFrame, seconds: int = CHUNK_SECONDS) -> DataFrame:
@@ -43,11 +44,21 @@ def with_track_neighbours(points: DataFrame) -> DataFrame:
     )
 
 
-def distance_m(lon1: str | Column, lat1: str | Column, lon2: str | Column, lat2: str | Column) -> Column:
-    """Great-circle distance in metres between two positions in degrees (haversine)."""
-    lon1, lat1, lon2, lat2 = (F.radians(col(c)) for c in (lon1, lat1, lon2, lat2))
-    half = F.pow(F.sin((lat2 - lat1) / 2), 2) + F.cos(lat1) * F.cos(lat2) * F.pow(F.sin((lon2 - lon1) / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+def _checked_track(points: DataFrame, far_m: float, max_speed: float) -> DataFrame:
+    """Distinct points on the globe with their ``chunk`` and whether they are a ``jump``."""
+
+    def unreachable(other: str) -> Column:
+        distance = distance_m("lon", "lat", f"{other}.lon", f"{other}.lat")
+        seconds = F.abs(F.col("epoch_s") - F.col(f"{other}.epoch_s"))
+        return (distance > far_m) & (distance > max_speed * seconds)
+
+    track = with_track_neighbours(in_chunks(points.where(_on_globe()).select(*POINT_COLUMNS)).distinct())
+    jump = F.coalesce(unreachable("before") & unreachable("after"), F.lit(False))
+    return track.select(*POINT_COLUMNS, "chunk", jump.alias("jump"))
+
+
+def _on_globe() -> Column:
+    return F.col("lon").between(-180, 180) & F.col("lat").between(-90, 90)
 
 
 def implausible_points(points: DataFrame, far_m: float = 10_000.0, max_speed: float = 50.0) -> DataFrame:
@@ -58,19 +69,39 @@ def implausible_points(points: DataFrame, far_m: float = 10_000.0, max_speed: fl
     neither at ``max_speed`` (metres per second). A track's first and last
     point are never jumps.
     """
-    columns = ["epoch_s", "object_id", "lon", "lat"]
-    on_globe = F.col("lon").between(-180, 180) & F.col("lat").between(-90, 90)
+    off_globe = points.where(~_on_globe()).select(*POINT_COLUMNS).distinct()
+    jumps = _checked_track(points, far_m, max_speed).where("jump")
+    return off_globe.select(*POINT_COLUMNS, F.lit("range").alias("reason")).unionByName(
+        jumps.select(*POINT_COLUMNS, F.lit("jump").alias("reason")))
+
+
+def _one_per_second(points: DataFrame) -> DataFrame:
+    """Of a vessel's points in one second, the one with the greatest position. Takes points in chunks."""
+    return points.groupBy("object_id", "chunk", "epoch_s").agg(
+        F.max(F.struct("lon", "lat")).alias("position")
+    ).select("object_id", "chunk", "epoch_s", "position.lon", "position.lat")
 
-    def unreachable(other: str) -> Column:
-        distance = distance_m("lon", "lat", f"{other}.lon", f"{other}.lat")
-        seconds = F.abs(F.col("epoch_s") - F.col(f"{other}.epoch_s"))
-        return (distance > far_m) & (distance > max_speed * seconds)
 
-    off_globe = points.where(~on_globe).select(*columns).distinct()
-    track = with_track_neighbours(in_chunks(points.where(on_globe).select(*columns)).distinct())
-    jumps = track.where(unreachable("before") & unreachable("after"))
-    return off_globe.select(*columns, F.lit("range").alias("reason")).unionByName(
-        jumps.select(*columns, F.lit("jump").alias("reason")))
+def positions_at_fixed_times(points: DataFrame, step_s: int = 600, max_gap_s: int = 21_600) -> DataFrame:
+    """``object_id, epoch_s, lon, lat``: where every vessel was at each multiple of ``step_s``.
+
+    A time without a point of its own is interpolated on a straight line
+    between the points around it, unless these lie more than ``max_gap_s``
+    apart. Implausible points don't count (see ``implausible_points``).
+    """
+    plausible = _checked_track(points, 10_000.0, 50.0).where(~F.col("jump"))
+    track = with_track_neighbours(_one_per_second(plausible))
+    seconds = F.col("after.epoch_s") - F.col("epoch_s")
+    until = F.when(seconds <= max_gap_s, F.col("after.epoch_s") - 1).otherwise(F.col("epoch_s"))
+    first, last = -floor_div(-F.col("epoch_s"), step_s) * step_s, floor_div(until, step_s) * step_s
+    times = track.withColumns({"first": first, "last": last}).where("first <= last").withColumn(
+        "time", F.explode(F.sequence("first", "last", F.lit(step_s).cast("long"))))
+
+    def at_time(axis: str) -> Column:
+        moved = (F.col(f"after.{axis}") - F.col(axis)) * (F.col("time") - F.col("epoch_s")) / seconds
+        return F.when(F.col("time") == F.col("epoch_s"), F.col(axis)).otherwise(F.col(axis) + moved).alias(axis)
+
+    return times.select("object_id", F.col("time").alias("epoch_s"), at_time("lon"), at_time("lat"))
 
 
 def hours_per_place(points: DataFrame, grid: GridSpec = DEFAULT_GRID, max_gap_s: int = 21_600) -> DataFrame:
@@ -80,10 +111,7 @@ def hours_per_place(points: DataFrame, grid: GridSpec = DEFAULT_GRID, max_gap_s:
     earlier point. Longer gaps than ``max_gap_s`` count nowhere: the vessel was
     out of reach. Of several points in one second the greatest position counts.
     """
-    single = in_chunks(points).groupBy("object_id", "chunk", "epoch_s").agg(
-        F.max(F.struct("lon", "lat")).alias("position")
-    ).select("object_id", "chunk", "epoch_s", "position.lon", "position.lat")
-    stays = with_track_neighbours(single).select(
+    stays = with_track_neighbours(_one_per_second(in_chunks(points))).select(
         "object_id", snap("lon", grid.step_x).alias("ix"), snap("lat", grid.step_y).alias("iy"),
         (F.col("after.epoch_s") - F.col("epoch_s")).alias("seconds"),
     ).where(F.col("seconds") <= max_gap_s)

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hotgrid.functions.grid import DEFAULT_GRID, GridSpec
 from hotgrid.operators import lines as L
@@ -118,15 +119,15 @@ def text_hotspot_job(spark: SparkSession, feed_paths: str | Sequence[str], resul
 
     Nothing is written unless every chosen line is a point.
     """
-    lines = lines if lines is not None else read_feed_files(spark, feed_paths)
-    check = L.first_bad_line(lines).first()
-    if check["n_bad"]:
-        first = check["first"]
-        raise BadLineError(
-            f"{check['n_bad']} feed lines are not points; first bad line: "
-            f"{first['file_name']} line {first['line_no']} ({first['reason']})"
-        )
     with work_tables(spark):
+        lines = lines if lines is not None else read_feed_files(spark, feed_paths)
+        check = L.first_bad_line(lines).first()
+        if check["n_bad"]:
+            first = check["first"]
+            raise BadLineError(
+                f"{check['n_bad']} feed lines are not points; first bad line: "
+                f"{first['file_name']} line {first['line_no']} ({first['reason']})"
+            )
         scoring = score_points(L.parse_points(lines).select("epoch_s", "object_id", "lon", "lat"), grid)
         n_rows = rank_and_write(scoring, result_path, top_k)
     return JobReport(result_path, n_rows, scoring.stats.get("n_points"), 0)
@@ -135,12 +136,18 @@ def text_hotspot_job(spark: SparkSession, feed_paths: str | Sequence[str], resul
 def text_hotspot_job_quarantine(spark: SparkSession, feed_paths: str | Sequence[str], result_path: str,
                                 quarantine_path: str, grid: GridSpec = DEFAULT_GRID,
                                 top_k: int = DEFAULT_TOP_K, lines: DataFrame | None = None) -> JobReport:
-    """Feed-to-CSV run that sets bad lines aside (Parquet, with reason) and scores the rest."""
-    lines = lines if lines is not None else read_feed_files(spark, feed_paths)
-    L.quarantine(lines).write.mode("errorifexists").parquet(quarantine_path)
-    n_bad = spark.read.parquet(quarantine_path).count()
+    """Feed-to-CSV run that sets bad lines aside (Parquet, with reason) and scores the rest.
+
+    Every line is checked and parsed once.
+    """
     with work_tables(spark):
-        scoring = score_points(L.parse_points(lines).select("epoch_s", "object_id", "lon", "lat"), grid)
+        lines = lines if lines is not None else read_feed_files(spark, feed_paths)
+        parsed = materialize(L.with_parsed_fields(lines), "parsed_lines")
+        bad = parsed.where(F.col("reason") != L.GOOD).select("file_name", "line_no", "value", "reason")
+        bad.write.mode("errorifexists").parquet(quarantine_path)
+        n_bad = spark.read.parquet(quarantine_path).count()
+        points = parsed.where(F.col("reason") == L.GOOD).select("epoch_s", "object_id", "lon", "lat")
+        scoring = score_points(points, grid)
         n_rows = rank_and_write(scoring, result_path, top_k)
     return JobReport(result_path, n_rows, scoring.stats.get("n_points"), n_bad, quarantine_path)
 

@@ -102,6 +102,21 @@ def test_lines_of_a_file_are_read_exactly(spark, tmp_path):
         text_hotspot_job(spark, str(tmp_path / "file_name=0012"), str(tmp_path / "never"))
 
 
+def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
+    lines = {name: [f"{i} {name} {'x' * (i * 7 % 90)}" for i in range(n)] for name, n in (("big", 3_000), ("small", 3))}
+    for name, values in lines.items():
+        (tmp_path / name).write_text("\n".join(values) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        read = read_feed_files(spark, str(tmp_path))
+        assert spark.read.text(str(tmp_path / "big")).rdd.getNumPartitions() > 8
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = sorted((r.file_name.rsplit("/")[-1], r.line_no, r.value) for r in read.collect())
+    assert got == sorted((name, i, v) for name, values in lines.items() for i, v in enumerate(values, 1))
+
+
 def test_a_trailing_carriage_return_makes_a_field_bad(spark):
     rows = [("f", 1, "1 2 3.5 4.5\r"), ("f", 2, "1\r 2 3.5 4.5"), ("f", 3, "1 2 3.5\n 4.5")]
     df = classify_lines(spark.createDataFrame(rows, "file_name string, line_no long, value string"))
@@ -111,7 +126,9 @@ def test_a_trailing_carriage_return_makes_a_field_bad(spark):
 def test_a_report_in_two_files_is_relayed(spark, tmp_path):
     from hotgrid.plans.feed_queries import relayed_lines
 
-    rows = [("a", 1, "1 2 3.5 4.5"), ("b", 7, "1 2 3.5 4.5"), ("b", 8, "9 2 3.5 4.5"), ("b", 9, "9 2 3.5 4.5")]
-    spark.createDataFrame(rows, "file_name string, line_no long, value string").write.parquet(
-        str(tmp_path / "report_lines.parquet"))
+    # The copy in the other file lies in the other table.
+    raw = [("a", 1, "1 2 3.5 4.5"), ("b", 8, "9 2 3.5 4.5"), ("b", 9, "9 2 3.5 4.5")]
+    for table, rows in (("report_lines", raw), ("checked_lines", [("c", 7, "1 2 3.50 4.5 junk")])):
+        spark.createDataFrame(rows, "file_name string, line_no long, value string").write.parquet(
+            str(tmp_path / f"{table}.parquet"))
     assert relayed_lines(spark, str(tmp_path)).count() == 1
