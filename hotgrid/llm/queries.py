@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hotgrid.llm.alignment import alignment_report
 from hotgrid.llm.fingerprints import edited_fingerprints
 from hotgrid.llm.licenses import license_report
 from hotgrid.llm.mixing import mixing_report
@@ -18,6 +19,7 @@ from hotgrid.llm.near_duplicates import Similarity, near_duplicate_groups
 from hotgrid.llm.packing import pack_documents
 from hotgrid.llm.passages import repeated_passages
 from hotgrid.llm.quality import measures, ordered_rules, rejecting_rule
+from hotgrid.llm.repeated_lines import without_repeated_lines
 from hotgrid.llm.secrets import KNOWN_KINDS, find_secrets
 from hotgrid.llm.sharding import sharded
 from hotgrid.llm.tables import documents, labels
@@ -105,3 +107,16 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences that every document names, and where."""
     return license_report(documents(spark, tables_dir))
+
+
+def repeated_lines_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines of every document repeat earlier documents, and a digest of the rest."""
+    return without_repeated_lines(documents(spark, tables_dir)).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece-based vocabulary line up in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment_report(documents(spark, tables_dir), os.path.join(folder, "byte_bpe_50k.json"),
+                            os.path.join(folder, "piece_bpe_32k.model"))
