@@ -45,7 +45,7 @@ def report(docs):
 
 def test_texts_that_tokenizers_split_differently(spark):
     texts = ["don't  stop,  it's   9.99€ ", " leading", "trailing  ", "a\n b\t c\r\n d", "né à Köln über  Ärger", "日本語 の テキスト and more",
-             "<|endoftext|> <s> </s> <unk> <0x0A>", "mark ▁ mark▁ x", "no break  space 　 wide", "\x00nul ok", " ",
+             "<|endoftext|> <s> </s> <unk> <0x0A>", "mark ▁ mark▁ x", "no\u00a0break \u00a0 space\u3000 wide\u2003 x", "\x00nul ok", " ",
              "  ", "x", "x ", "emoji 👩‍👩‍👧 family", "Привет мир שלום עולם", "é combining", None, "", "don't  stop,  it's   9.99€ ",
              "HTTPRequest2Handler__init__ == != {\r\n}", "a" * 3_000, " line   sep \x85 next"]
     rows = list(enumerate(texts))
