@@ -16,7 +16,7 @@ and summed with Spark.
 
 from __future__ import annotations
 
-import os
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,7 +31,7 @@ from hotgrid.work_tables import materialize
 _OPENS = np.zeros(256, bool)
 _OPENS[0x21:0x7F] = _OPENS[0xC3:0xE0] = True
 _SPACE = 0x20
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 8 << 20
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,26 +49,38 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return starts, np.searchsorted(starts, offsets)
 
 
+# How byte-level vocabularies split a text before they merge bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 class TokenizerPair:
-    """A byte-level ``tokenizers`` file (A) and a ``sentencepiece`` model (B), with their tokens' bytes."""
+    """A byte-level ``tokenizers`` file (A) and a ``sentencepiece`` model (B), with their tokens' bytes.
+
+    The vocabulary of A is numbered in the order of its merges, which is all that ``tiktoken`` needs;
+    it gives the same ids several times faster.
+    """
 
     def __init__(self, path_a: str, path_b: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.a, self.b = Tokenizer.from_file(path_a), SentencePieceProcessor(model_file=path_b)
-        self.a.encode_special_tokens = True
+        with open(path_a, encoding="utf-8") as file:
+            described = json.load(file)
+        special = {t["content"] for t in described["added_tokens"]}
         byte_of = {sign: bytes([b]) for b, sign in _byte_signs().items()}
-        names = sorted((i, name) for name, i in self.a.get_vocab().items())
-        self.bytes_a = [b"".join(byte_of.get(sign, sign.encode()) for sign in name) for _, name in names]
+        names = {i: name.encode() if name in special else b"".join([byte_of[sign] for sign in name])
+                 for name, i in described["model"]["vocab"].items()}
+        self.bytes_a = [names[i] for i in range(len(names))]
+        ranks = {names[i]: i for name, i in described["model"]["vocab"].items() if name not in special}
+        self.a = Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_file=path_b)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(pieces)]
 
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Ids of texts that start with a space, by both tokenizers; B adds that space itself."""
-        return ([e.ids for e in self.a.encode_batch(texts, add_special_tokens=False)],
+        return ([self.a.encode_ordinary(t) for t in texts],
                 self.b.encode([t[1:] for t in texts], num_threads=1))
 
 
@@ -90,36 +102,49 @@ def _token_ends(ids, widths):
     return pa.table({"stretch": stretch, "end": pc.subtract(total, before), "token": tokens})
 
 
-def links(ids_a, ids_b, widths_a, widths_b):
-    """A table ``stretch, end, a, b, cut``, in order: each link between tokens of two equally long lists.
+def token_ends(ids_a, ids_b, widths_a, widths_b):
+    """A table ``stretch, end, a, b``, in order: each byte where a token ends, and which ones (or null).
 
-    ``end`` is the last byte of the overlap, and ``cut`` tells whether both tokens end there.
+    The lists of both sides hold tokens of the same stretches.
     """
-    import pyarrow.compute as pc
-
     a, b = _token_ends(ids_a, widths_a), _token_ends(ids_b, widths_b)
-    both = a.rename_columns(["stretch", "end", "a"]).join(
+    return a.rename_columns(["stretch", "end", "a"]).join(
         b.rename_columns(["stretch", "end", "b"]), ["stretch", "end"], join_type="full outer", use_threads=False
     ).sort_by([("stretch", "ascending"), ("end", "ascending")]).combine_chunks()
-    cut = pc.and_(pc.is_valid(both["a"]), pc.is_valid(both["b"]))
-    for i, side in ((2, "a"), (3, "b")):
-        both = both.set_column(i, side, pc.fill_null_backward(both[side]))
-    return both.append_column("cut", cut)
-
-
-def _groups_text(a: list[int], b: list[int], pair: TokenizerPair) -> str:
-    """``a1,a2|b1;a3|b2,b3``: the ids between two bytes at which tokens of both sides end."""
-    out, i, j, done_a, done_b = [], 0, 0, 0, 0
-    while i < len(a):
-        first_i, first_j = i, j
-        done_a, i = done_a + len(pair.bytes_a[a[i]]), i + 1
-        while done_a != done_b:
-            if done_a < done_b:
-                done_a, i = done_a + len(pair.bytes_a[a[i]]), i + 1
-            else:
-                done_b, j = done_b + len(pair.bytes_b[b[j]]), j + 1
-        out.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-    return ";".join(out)
+
+
+def _joined(strings, offsets: np.ndarray, sign: str):
+    """The strings between each two offsets, joined."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), strings), sign)
+
+
+def _offsets(sizes: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(sizes)])
+
+
+def _groups(ends, cut: np.ndarray, n_groups: np.ndarray):
+    """``a1,a2|b1;a3|b2,b3`` for each stretch: the ids between two bytes at which tokens of both sides end."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    sides = []
+    for side in ("a", "b"):
+        there = ends[side].is_valid().to_numpy()
+        tokens = pc.drop_null(ends[side]).cast(pa.string()).combine_chunks()
+        sides.append(_joined(tokens, np.concatenate([[0], np.flatnonzero(cut[there]) + 1]), ","))
+    return _joined(pc.binary_join_element_wise(*sides, "|"), _offsets(n_groups), ";")
+
+
+def _misspelled(texts: list[str], ids: list[list[int]], names: list[bytes]) -> set[int]:
+    """The texts whose tokens' bytes, put together, differ from them."""
+    spelled = [b"".join([names[i] for i in of_text]) for of_text in ids]
+    # One comparison settles the usual case.
+    if len(spelled) == len(texts) and b"\n".join(spelled) == "\n".join(texts).encode():
+        return {i for i, s in enumerate(spelled) if b"\n" in s and s != texts[i].encode()}
+    return {i for i, (s, text) in enumerate(zip(spelled, texts)) if s != text.encode()}
 
 
 @dataclass
@@ -128,7 +153,7 @@ class Aligned:
 
     spelled: np.ndarray
     counts: np.ndarray
-    groups: list[str]
+    groups: object
     link_at: np.ndarray
     link_ids: np.ndarray
 
@@ -136,23 +161,22 @@ class Aligned:
 def align(texts: list[str], pair: TokenizerPair) -> Aligned:
     """Aligns distinct stretches. One that a tokenizer doesn't spell byte by byte has no tokens."""
     import pyarrow as pa
+    import pyarrow.compute as pc
 
     ids_a, ids_b = pair.encode(texts)
-    spelled = np.zeros(len(texts), bool)
-    for i, (text, a, b) in enumerate(zip(texts, ids_a, ids_b)):
-        raw = text.encode()
-        spelled[i] = (raw == b"".join([pair.bytes_a[t] for t in a]) == b"".join([pair.bytes_b[t] for t in b]))
-        if not spelled[i]:
-            ids_a[i], ids_b[i] = [], []
-    widths = [pa.array([len(t) for t in side], pa.int64()) for side in (pair.bytes_a, pair.bytes_b)]
+    spelled = np.ones(len(texts), bool)
+    for i in _misspelled(texts, ids_a, pair.bytes_a) | _misspelled(texts, ids_b, pair.bytes_b):
+        spelled[i], ids_a[i], ids_b[i] = False, [], []
+    widths = [[len(t) for t in side] for side in (pair.bytes_a, pair.bytes_b)]
     lists = [pa.array(ids, pa.list_(pa.int64())) for ids in (ids_a, ids_b)]
-    found = links(*lists, *widths)
-    stretch = found["stretch"].to_numpy()
+    ends = token_ends(*lists, *(pa.array(side, pa.int64()) for side in widths))
+    stretch = ends["stretch"].to_numpy()
+    cut = pc.and_(ends["a"].is_valid(), ends["b"].is_valid()).to_numpy()
+    n_groups = np.bincount(stretch[cut], minlength=len(texts))
     link_at = np.searchsorted(stretch, np.arange(len(texts) + 1))
-    n_groups = np.bincount(stretch[found["cut"].to_numpy()], minlength=len(texts))
-    counts = np.stack([[len(a) for a in ids_a], [len(b) for b in ids_b], n_groups, np.diff(link_at)], axis=1)
-    return Aligned(spelled, counts, [_groups_text(a, b, pair) for a, b in zip(ids_a, ids_b)],
-                   link_at, found["a"].to_numpy() << 32 | found["b"].to_numpy())
+    a, b = (pc.fill_null_backward(ends[side]).to_numpy() for side in ("a", "b"))
+    counts = np.stack([[len(ids) for ids in ids_a], [len(ids) for ids in ids_b], n_groups, np.diff(link_at)], axis=1)
+    return Aligned(spelled, counts, _groups(ends, cut, n_groups), link_at, a << 32 | b)
 
 
 def _document_links(codes: np.ndarray, first: np.ndarray, aligned: Aligned) -> tuple[np.ndarray, ...]:
@@ -204,16 +228,14 @@ def aligned_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
                 good = (np.diff(bad) == 0) & (lengths > 1)
                 sums = np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(aligned.counts[codes], axis=0)])[of_text]
                 counts = np.where(good[:, None], np.diff(sums, axis=0), 0)
-                listed = codes.tolist()
-                groups = [";".join([aligned.groups[c] for c in listed[a:b]]) if ok else ""
-                          for a, b, ok in zip(of_text[:-1].tolist(), of_text[1:].tolist(), good.tolist())]
+                groups = pc.if_else(pa.array(good), _joined(aligned.groups.take(encoded.indices), of_text, ";"), "")
                 document, pairs, times = _document_links(codes, of_text, aligned)
                 kept = good[document]
                 document, pairs, times = document[kept], pairs[kept], times[kept]
                 at = pa.array(np.searchsorted(document, np.arange(last - first + 1)), pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, last - first), *(pa.array(c) for c in counts.T.copy()),
-                     pa.array(groups, pa.string()), pa.ListArray.from_arrays(at, pa.array(pairs)),
+                     groups, pa.ListArray.from_arrays(at, pa.array(pairs)),
                      pa.ListArray.from_arrays(at, pa.array(times, pa.int64()))],
                     ["doc_id", *_COUNTS, "groups", "pairs", "times"])
 

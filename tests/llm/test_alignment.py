@@ -3,6 +3,7 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from tokenizers import Tokenizer
 
 from hotgrid.llm.alignment import TokenizerPair, alignment_report
 
@@ -13,10 +14,11 @@ pytestmark = pytest.mark.skipif(not os.path.exists(PATHS[0]), reason="no tokeniz
 
 def plain(rows):
     """The same one whole text and one byte at a time."""
-    pair, spans = TokenizerPair(*PATHS), []
+    pair, spans, whole = TokenizerPair(*PATHS), [], Tokenizer.from_file(PATHS[0])
+    whole.encode_special_tokens = True
     for _, text in rows:
         raw, sides = (" " + (text or "")).encode(), []
-        for ids, names in ((pair.a.encode(" " + (text or ""), add_special_tokens=False).ids, pair.bytes_a),
+        for ids, names in ((whole.encode(" " + (text or ""), add_special_tokens=False).ids, pair.bytes_a),
                            (pair.b.encode(text or ""), pair.bytes_b)):
             at, side = 0, []
             for i in ids:
