@@ -31,7 +31,7 @@ from hotgrid.work_tables import materialize
 _OPENS = np.zeros(256, bool)
 _OPENS[0x21:0x7F] = _OPENS[0xC3:0xE0] = True
 _SPACE = 0x20
-_BATCH_BYTES = 8 << 20
+_CHUNK_BYTES = 2 << 20
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -213,17 +213,16 @@ def aligned_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
 
         pair = TokenizerPair(path_a, path_b)
         for batch in batches:
-            texts = pc.binary_join_element_wise(pa.scalar(""), pc.fill_null(batch.column("text"), ""), pa.scalar(" "))
-            data, offsets = text_buffers(texts)
-            for first, last in chunks(offsets, _BATCH_BYTES):
-                part = np.ascontiguousarray(data[offsets[first]: offsets[last]])
-                bounds, of_text = stretches(part, offsets[first: last + 1] - offsets[first])
+            for first, last in chunks(text_buffers(batch.column("text"))[1], _CHUNK_BYTES):
+                texts = pc.fill_null(batch.column("text").slice(first, last - first), "")
+                part, offsets = text_buffers(pc.binary_join_element_wise(pa.scalar(""), texts, pa.scalar(" ")))
+                bounds, of_text = stretches(part, offsets)
                 strings = pa.StringArray.from_buffers(
                     len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(part))
                 encoded = strings.dictionary_encode()
                 aligned = align(encoded.dictionary.to_pylist(), pair)
                 codes = encoded.indices.to_numpy().astype(np.int64)
-                lengths = np.diff(offsets[first: last + 1])
+                lengths = np.diff(offsets)
                 bad = np.concatenate([[0], np.cumsum(~aligned.spelled[codes])])[of_text]
                 good = (np.diff(bad) == 0) & (lengths > 1)
                 sums = np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(aligned.counts[codes], axis=0)])[of_text]
@@ -236,12 +235,13 @@ def aligned_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, last - first), *(pa.array(c) for c in counts.T.copy()),
                      groups, pa.ListArray.from_arrays(at, pa.array(pairs)),
-                     pa.ListArray.from_arrays(at, pa.array(times, pa.int64()))],
+                     pa.ListArray.from_arrays(at, pa.array(times, pa.int32()))],
                     ["doc_id", *_COUNTS, "groups", "pairs", "times"])
+                pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
-             "pairs array<long>, times array<long>")
+             "pairs array<long>, times array<int>")
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:

@@ -9,9 +9,9 @@ counted. A text's vector is the sum over its paragraphs, modulo powers of two. S
   no look at the rest of the text,
 * the lanes of similar texts rise and fall together, which gives a likeness.
 
-Four 16-bit lanes share a 64-bit number, so 32 plain sums hold a vector. In
-texts beyond 65,535 elements a lane may carry into its neighbour; sums stay
-exact modulo 2**64, so equality and editing hold, and the likeness blurs slightly.
+Four 16-bit lanes share a 64-bit number, so 32 plain sums hold a vector. A lane
+has room for 32,767 elements. Longer texts are summed in parts, which are then
+added lane by lane: modulo 2**16 for the fingerprint, in full for the likeness.
 
 Everything here is built-in functions: explode, hash, sum.
 """
@@ -30,6 +30,9 @@ _LANES = 0x0001000100010001
 _SEEDS = (11, 23)
 WORDS = tuple(f"w{s}_{j}" for s in range(len(_SEEDS)) for j in range(16))
 VECTOR = ("elements", *WORDS)
+# Elements that are summed together; fewer than a lane has room for.
+PART = 32_000
+_EVERY_OTHER_LANE = 0x0000FFFF0000FFFF
 
 
 def elements(text: Column) -> Column:
@@ -71,12 +74,41 @@ def fingerprint(vector: str = "") -> Column:
     return F.concat(*(F.lpad(F.hex(F.col(f"{vector}{c}")), 16, "0") for c in VECTOR))
 
 
-def lanes(vector: str = "") -> Column:
-    """The 128 lanes, centred so that unrelated texts are uncorrelated."""
-    packed = F.array(*(F.col(f"{vector}{c}") for c in WORDS))
-    n = F.col(f"{vector}elements")
-    return F.flatten(F.transform(packed, lambda w: F.array(*(
-        (2 * F.shiftrightunsigned(w, 16 * i).bitwiseAND(F.lit(0xFFFF)) - n).cast("double") for i in range(4)))))
+def parts_of(vectors: DataFrame, key: str, *others: str) -> DataFrame:
+    """One row per ``key`` with the vectors of all its parts as an array, and the first value of ``others``."""
+    part = F.struct("elements", F.array(*WORDS).alias("words"))
+    return vectors.groupBy(key).agg(*(F.first(c).alias(c) for c in others), F.collect_list(part).alias("parts"))
+
+
+def _folded(parts: Column, of_part, add) -> Column:
+    """``of_part`` of all parts, added up; most texts have one part."""
+    return F.aggregate(F.slice(parts, 2, F.size(parts)), of_part(parts[0]), lambda total, p: add(total, of_part(p)))
+
+
+def whole_fingerprint(parts: Column) -> Column:
+    """The fingerprint of a text from its parts, equal to ``fingerprint`` of a single one."""
+
+    def add(a: Column, b: Column) -> Column:
+        low, high = (
+            (F.shiftrightunsigned(a, shift).bitwiseAND(F.lit(_EVERY_OTHER_LANE))
+             + F.shiftrightunsigned(b, shift).bitwiseAND(F.lit(_EVERY_OTHER_LANE))).bitwiseAND(F.lit(_EVERY_OTHER_LANE))
+            for shift in (0, 16))
+        return low.bitwiseOR(F.shiftleft(high, 16))
+
+    words = _folded(parts, lambda p: p["words"], lambda a, b: F.zip_with(a, b, add))
+    n = _folded(parts, lambda p: p["elements"], lambda a, b: a + b)
+    return F.array_join(F.transform(F.concat(F.array(n), words), lambda w: F.lpad(F.hex(w), 16, "0")), "")
+
+
+def lanes(parts: Column) -> Column:
+    """The 128 lanes of a text, centred so that unrelated texts are uncorrelated."""
+
+    def of_part(p: Column) -> Column:
+        return F.flatten(F.transform(p["words"], lambda w: F.array(*(
+            (2 * F.shiftrightunsigned(w, 16 * i).bitwiseAND(F.lit(0xFFFF)) - p["elements"]).cast("double")
+            for i in range(4)))))
+
+    return _folded(parts, of_part, lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -131,17 +163,19 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
         "place", "doc_id", size.cast("long").alias("n_chars"), F.inline(F.array(
             F.struct(F.lit(0).alias("version"), F.lit(None).cast("string").alias("sha"), F.col("text").alias("body")),
             F.struct(F.lit(1).alias("version"), F.sha2(edited, 256).alias("sha"), edited.alias("body")))))
-    rows = both.select("place", "doc_id", "n_chars", "version", "sha", F.explode(elements(F.col("body"))).alias("element"))
-    vectors = materialize(summed(rows, ["place", "doc_id", "n_chars", "version", "sha"]), "fingerprints")
-
-    plain = vectors.where("version = 0").select(
-        "place", "doc_id", "n_chars", fingerprint().alias("fingerprint"), lanes().alias("lanes"))
-    changed = vectors.where("version = 1").select(
-        "place", F.col("sha").alias("edited_sha256"), fingerprint().alias("edited_fingerprint"),
-        lanes().alias("edited_lanes"))
-    count = vectors.count() // 2
-    after = plain.select(F.pmod(F.col("place") - 1, F.lit(max(count, 1))).alias("place"), F.col("lanes").alias("next_lanes"))
-    return plain.join(changed, "place").join(after, "place").select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        likeness(F.col("lanes"), F.col("edited_lanes")).alias("near_edited"),
-        likeness(F.col("lanes"), F.col("next_lanes")).alias("near_next"))
+    keys = ["place", "doc_id", "n_chars", "version", "sha"]
+    rows = both.select(*keys, F.posexplode(elements(F.col("body"))).alias("at", "element")).withColumn(
+        "part", F.floor(F.col("at") / PART))
+    vectors = materialize(summed(rows, [*keys, "part"]), "fingerprints")
+
+    plain = parts_of(vectors.where("version = 0"), "place", "doc_id", "n_chars")
+    changed = parts_of(vectors.where("version = 1"), "place", "sha").select(
+        "place", "sha", F.col("parts").alias("edited_parts"))
+    count = vectors.where("version = 0 and part = 0").count()
+    after = plain.select(F.pmod(F.col("place") - 1, F.lit(max(count, 1))).alias("place"), F.col("parts").alias("next_parts"))
+    together = plain.join(changed, "place").join(after, "place").withColumn("lanes", lanes(F.col("parts")))
+    return together.select(
+        "doc_id", "n_chars", F.col("sha").alias("edited_sha256"), whole_fingerprint(F.col("parts")).alias("fingerprint"),
+        whole_fingerprint(F.col("edited_parts")).alias("edited_fingerprint"),
+        likeness(F.col("lanes"), lanes(F.col("edited_parts"))).alias("near_edited"),
+        likeness(F.col("lanes"), lanes(F.col("next_parts"))).alias("near_next"))

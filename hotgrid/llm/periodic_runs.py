@@ -75,35 +75,31 @@ def runs_in(words: list[list[bytes]], text: np.ndarray, at: np.ndarray, period:
     return runs[np.lexsort((runs[:, 3], runs[:, 1], runs[:, 0]))]
 
 
-def runs_of_texts(texts) -> tuple[list[list[bytes]], list[np.ndarray]]:
-    """The words of each text of an Arrow string array, and its runs as rows ``start, length, period``."""
-    data, offsets = text_buffers(texts)
-    raw = data.tobytes()
-    words = [raw[a:b].split() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-    runs = [np.zeros((0, 3), np.int64)] * len(words)
-    for first, last in chunks(offsets, 8 << 20):
-        lengths = np.array([len(w) for w in words[first:last]])
-        order = np.argsort(-lengths, kind="stable")
-        order = order[lengths[order] >= MIN_LENGTH]
-        if not len(order):
-            continue
-        part = data[offsets[first]: offsets[last]]
-        starts, ends, word_at = word_bounds(part, offsets[first: last + 1] - offsets[first])
-        hashes, sizes = word_hashes(part, starts, ends), lengths[order]
-        ends = np.cumsum(sizes)
-        source = np.repeat(word_at[:-1][order] - (ends - sizes), sizes) + np.arange(ends[-1])
-        at, period = candidates(_padded(gram_hashes(hashes[source], _AROUND)), ends, sizes)
-        owner = np.searchsorted(ends, at, "right")
-        inside = at + period < ends[owner]
-        at, period, owner = at[inside], period[inside], owner[inside]
-        if not len(at):
-            continue
-        chosen, text = np.unique(owner, return_inverse=True)
-        found = runs_in([words[first + i] for i in order[chosen].tolist()], text, at - (ends - sizes)[owner], period)
-        bounds = np.searchsorted(found[:, 0], np.arange(len(chosen) + 1))
-        for i, a, b in zip(order[chosen].tolist(), bounds[:-1].tolist(), bounds[1:].tolist()):
-            runs[first + i] = found[a:b, 1:]
-    return words, runs
+def runs_of_texts(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """The runs of each text, as rows ``start, length, period``; ``data`` has the texts' bytes one after the other."""
+    runs = [np.zeros((0, 3), np.int64)] * (len(offsets) - 1)
+    starts, ends, word_at = word_bounds(data, offsets)
+    lengths = np.diff(word_at)
+    order = np.argsort(-lengths, kind="stable")
+    order = order[lengths[order] >= MIN_LENGTH]
+    if not len(order):
+        return runs
+    hashes, sizes = word_hashes(data, starts, ends), lengths[order]
+    ends = np.cumsum(sizes)
+    source = np.repeat(word_at[:-1][order] - (ends - sizes), sizes) + np.arange(ends[-1])
+    at, period = candidates(_padded(gram_hashes(hashes[source], _AROUND)), ends, sizes)
+    owner = np.searchsorted(ends, at, "right")
+    inside = at + period < ends[owner]
+    at, period, owner = at[inside], period[inside], owner[inside]
+    if not len(at):
+        return runs
+    chosen, text = np.unique(owner, return_inverse=True)
+    words = [data[offsets[i]: offsets[i + 1]].tobytes().split() for i in order[chosen].tolist()]
+    found = runs_in(words, text, at - (ends - sizes)[owner], period)
+    bounds = np.searchsorted(found[:, 0], np.arange(len(chosen) + 1))
+    for i, a, b in zip(order[chosen].tolist(), bounds[:-1].tolist(), bounds[1:].tolist()):
+        runs[i] = found[a:b, 1:]
+    return runs
 
 
 def _padded(keys: np.ndarray) -> np.ndarray:
@@ -137,16 +133,19 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
     def find(batches):
         import pyarrow as pa
 
-        run = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())]))
+        run = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])
         for batch in batches:
-            words, runs = runs_of_texts(batch.column("text"))
-            offsets = pa.array(np.concatenate([[0], np.cumsum([len(r) for r in runs])]), pa.int32())
-            flat = np.concatenate(runs) if runs else np.zeros((0, 3), np.int64)
-            fields = pa.StructArray.from_arrays([pa.array(c) for c in flat.T.copy()], fields=list(run.value_type))
-            kept = pa.array([b" ".join(collapsed(w, r)) for w, r in zip(words, runs)], pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.ListArray.from_arrays(offsets, fields), kept.cast(pa.string())],
-                ["doc_id", "runs", "collapsed_text"])
+            data, offsets = text_buffers(batch.column("text"))
+            for first, last in chunks(offsets):
+                part, bounds = data[offsets[first]: offsets[last]], offsets[first: last + 1] - offsets[first]
+                runs = runs_of_texts(part, bounds)
+                at = pa.array(np.concatenate([[0], np.cumsum([len(r) for r in runs])]), pa.int32())
+                fields = pa.StructArray.from_arrays([pa.array(c) for c in np.concatenate(runs).T.copy()], fields=list(run))
+                kept = pa.array([b" ".join(collapsed(part[a:b].tobytes().split(), r)) for a, b, r in
+                                 zip(bounds[:-1].tolist(), bounds[1:].tolist(), runs)], pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(first, last - first), pa.ListArray.from_arrays(at, fields),
+                     kept.cast(pa.string())], ["doc_id", "runs", "collapsed_text"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         find, f"doc_id long, runs array<{RUN}>, collapsed_text string")

@@ -3,6 +3,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from hotgrid.llm.fingerprints import VECTOR, edited_fingerprints, elements, fingerprint, summed
+from tests.llm.conftest import prose
 
 
 def vectors(spark, rows):
@@ -38,3 +39,14 @@ def test_edited_texts_and_likeness(odd_documents, no_documents):
     assert by_id[8].near_edited > 0.6 > by_id[8].near_next
     assert edited_fingerprints(odd_documents).count() == odd_documents.count()
     assert edited_fingerprints(no_documents).count() == 0
+
+
+def test_very_long_texts(spark):
+    # Made-up texts of 150,000 words; the second has the first one's lines in another order.
+    lines = [prose(i, 100).replace("\n", " ") for i in range(1_500)]
+    texts = ["\n".join(lines), "\n".join(lines[::-1]), prose(9_999, 150_000), "la " * 150_000]
+    rows = edited_fingerprints(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    a, b, other, same_word = sorted(rows, key=lambda r: r.doc_id)
+    assert a.fingerprint == b.fingerprint != other.fingerprint and a.near_next == 1
+    assert min(a.near_edited, b.near_edited, same_word.near_edited) > 0.6
+    assert b.near_next < 0.5 and other.near_next < 0.5

@@ -6,6 +6,7 @@ import pyarrow as pa
 
 from hotgrid.llm.grammar import Grammar
 from hotgrid.llm.periodic_runs import periodic_runs, run_report, runs_of_texts
+from hotgrid.llm.words import text_buffers
 
 
 def plain_runs(words):
@@ -36,8 +37,7 @@ def made_up_texts(n):
 
 def test_runs_equal_brute_force():
     texts = list(made_up_texts(600))
-    words, runs = runs_of_texts(pa.array([" \n".join(t) for t in texts]))
-    assert [[w.decode() for w in of_text] for of_text in words] == texts
+    runs = runs_of_texts(*text_buffers(pa.array([" \n".join(t) for t in texts])))
     for text, found in zip(texts, runs):
         assert [tuple(r) for r in found.tolist()] == plain_runs(text), " ".join(text)
 
