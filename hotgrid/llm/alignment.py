@@ -23,7 +23,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hotgrid.llm.words import chunks, text_buffers
+from hotgrid.llm.words import chunks, freeing_memory, text_buffers
 from hotgrid.work_tables import materialize
 
 # First bytes of characters that are neither white space nor word marks: ASCII signs and letters, and
@@ -240,7 +240,7 @@ def aligned_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
                 pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
+        freeing_memory(run), "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
              "pairs array<long>, times array<int>")
 
 

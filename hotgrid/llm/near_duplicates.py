@@ -4,8 +4,9 @@
    class, so a group of copies counts once from here on, however large.
 2. Each class is put into one bucket per MinHash band. Sets at or above the
    similarity limit meet in at least one bucket with near certainty.
-3. In every bucket each member is compared with one chosen member. Confirmed
-   links already join large groups; their components give each class a label.
+3. In every bucket each member is compared with one chosen member. The choice
+   differs from bucket to bucket, so a member of a large group meets up to 32
+   others, and confirmed links join the group. Components give each class a label.
 4. Members of a bucket that still have different labels are compared with each
    other. All but the members of the bucket's most frequent label seek
    partners, in blocks, so that one large group isn't compared with itself.
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from hotgrid.llm.shingles import MinHash, set_key, shingle_sets
 from hotgrid.llm.tables import row_key
+from hotgrid.llm.words import freeing_memory
 from hotgrid.operators.regions import star_components
 from hotgrid.work_tables import materialize
 
@@ -86,7 +88,7 @@ def signatures(docs: DataFrame, like: Similarity) -> DataFrame:
                 ["row_key", "doc_id", "class", "n_shingles", "bands", "sketch"])
 
     return docs.select(row_key().alias("row_key"), F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, _SIGNATURES)
+        freeing_memory(sign), _SIGNATURES)
 
 
 def _may_be_similar(like: Similarity, a: str, b: str) -> Column:
@@ -123,7 +125,7 @@ def _shingles(texts: DataFrame, width: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("class"), pa.array(sets, pa.list_(pa.int64()))], ["class", "members"])
 
-    return texts.select("class", "text").mapInArrow(members, "class long, members array<long>")
+    return texts.select("class", "text").mapInArrow(freeing_memory(members), "class long, members array<long>")
 
 
 def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, like: Similarity) -> DataFrame:
@@ -163,7 +165,7 @@ def _unlabelled_pairs(buckets: DataFrame, labels: DataFrame, classes: DataFrame,
         F.max_by("label", F.struct("n", "label")).alias("main"), (F.sum("n") - F.max("n")).alias("seekers"),
     ).where("seekers > 0")
     blocks = F.ceil(F.col("seekers") / SEEKERS_PER_BLOCK).cast("int")
-    facts = classes.select("class", F.struct("n_shingles", "sketch").alias("facts"))
+    facts = classes.select("class", F.struct("n_shingles", "sketch", "bands").alias("facts"))
     member = member.join(mixed, "bucket").withColumn("blocks", blocks).join(facts, "class")
     seeking = member.where("label != main").select(
         "bucket", F.pmod(F.xxhash64("class"), "blocks").cast("int").alias("block"),
@@ -174,7 +176,9 @@ def _unlabelled_pairs(buckets: DataFrame, labels: DataFrame, classes: DataFrame,
         (F.col("label") == F.col("main")).alias("settled"))
     # Two seekers meet twice; the pair counts where the smaller one seeks.
     meet = (F.col("lu") != F.col("lv")) & (F.col("settled") | (F.col("u") < F.col("v")))
-    joined = seeking.join(sought, ["bucket", "block"]).where(meet & _may_be_similar(like, "a", "b"))
+    # Similar texts share many buckets; they are compared in the first one.
+    first_shared = F.get(F.array_intersect("a.bands", "b.bands"), F.lit(0)) == F.col("bucket")
+    joined = seeking.join(sought, ["bucket", "block"]).where(meet & _may_be_similar(like, "a", "b") & first_shared)
     return joined.select("u", "v").distinct()
 
 
@@ -202,8 +206,9 @@ def near_duplicate_groups(docs: DataFrame, like: Similarity = Similarity()) -> D
             F.first("sketch").alias("sketch")),
         "classes")
     placed = classes.select("class", F.explode("bands").alias("bucket"))
-    chosen = placed.groupBy("bucket").agg(F.min("class").alias("chosen"), F.max("class").alias("other")).where(
-        "chosen != other")
+    chosen = placed.groupBy("bucket").agg(
+        F.min_by("class", F.xxhash64("bucket", "class")).alias("chosen"), F.count(F.lit(1)).alias("members")
+    ).where("members > 1")
     buckets = materialize(placed.join(chosen.select("bucket", "chosen"), "bucket"), "buckets")
 
     links = confirmed(buckets.where("class != chosen").select(F.col("chosen").alias("u"), F.col("class").alias("v")),

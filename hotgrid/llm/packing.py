@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from hotgrid.llm.positions import numbered_within
 from hotgrid.llm.token_ids import worker_tokenizer
+from hotgrid.llm.words import freeing_memory
 from hotgrid.work_tables import materialize
 
 
@@ -42,6 +43,8 @@ class Packing:
         return -(-self.window // self.step)
 
 
+# Pieces that a worker gathers before it hands them on.
+_PIECES_AT_ONCE = 1_000
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -61,6 +64,16 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, how: Packing = Packing(),
 
         tokenizer = worker_tokenizer(tokenizer_path)
         end = np.array([how.end_id], np.uint32)
+        names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
+
+        def written(rows, pieces):
+            columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
+            if not with_ids:
+                return pa.RecordBatch.from_arrays(columns, names)
+            ends = np.concatenate([[0], np.cumsum([len(p) for p in pieces])]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(pieces).view(np.int32)))
+            return pa.RecordBatch.from_arrays([*columns, ids], [*names, "ids"])
+
         for batch in batches:
             rows, pieces = [], []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(batch.column("text"))):
@@ -68,16 +81,15 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, how: Packing = Packing(),
                 for start in range(0, len(ids), how.window):
                     piece = ids[start: start + how.window]
                     rows.append((doc_id, start, len(piece), zlib.crc32(piece.astype("<u4").tobytes()), len(ids)))
-                    if with_ids:
-                        pieces.append(piece.astype(np.int32))
-            columns = [pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 5)]
-            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
-            if with_ids:
-                columns, names = [*columns, pa.array(pieces, pa.list_(pa.int32()))], [*names, "ids"]
-            yield pa.RecordBatch.from_arrays(columns, names)
+                    pieces.append(piece)
+                if len(rows) >= _PIECES_AT_ONCE:
+                    yield written(rows, pieces)
+                    rows, pieces = [], []
+            if rows:
+                yield written(rows, pieces)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, _PIECES + (", ids array<int>" if with_ids else ""))
+        freeing_memory(cut), _PIECES + (", ids array<int>" if with_ids else ""))
 
 
 def fillings(bins: int, depth: int) -> list[tuple[int, ...]]:

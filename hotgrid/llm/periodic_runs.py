@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hotgrid.llm.grammar import Grammar
-from hotgrid.llm.words import chunks, gram_hashes, text_buffers, word_bounds, word_hashes
+from hotgrid.llm.words import chunks, freeing_memory, gram_hashes, text_buffers, word_bounds, word_hashes
 
 MIN_LENGTH = 12
 # Words around a grid point that must agree; true of every run of MIN_LENGTH words.
@@ -148,7 +148,7 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
                      kept.cast(pa.string())], ["doc_id", "runs", "collapsed_text"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        find, f"doc_id long, runs array<{RUN}>, collapsed_text string")
+        freeing_memory(find), f"doc_id long, runs array<{RUN}>, collapsed_text string")
 
 
 def run_report(docs: DataFrame) -> DataFrame:

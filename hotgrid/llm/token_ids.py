@@ -19,7 +19,7 @@ import numpy as np
 from hotgrid.llm.words import chunks, lower_ascii, text_buffers, word_bounds, word_hashes
 
 # Distinct parts that are remembered; at this number the memory starts anew.
-REMEMBERED_PARTS = 700_000
+REMEMBERED_PARTS = 300_000
 
 _IS_LETTER = np.zeros(256, bool)
 _IS_LETTER[ord("a"): ord("z") + 1] = True
@@ -74,7 +74,7 @@ class WordTokenizer:
             if text.isalpha() and (text.isascii() or unicodedata.is_normalized("NFC", text)
                                    and not {"\u0130", "\u03a3"} & {*text}):
                 # Letters alone need no splitting; lower case and the merges decide.
-                signs = text if text.isascii() else text.lower().encode().decode("latin-1").translate(_SIGN)
+                signs = text.lower().encode().decode("latin-1").translate(_SIGN)
                 self._ids.extend([t.id for t in model.tokenize(signs)])
             else:
                 self._ids.extend(self._tokenizer.encode(text, add_special_tokens=False).ids)

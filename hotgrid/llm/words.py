@@ -46,6 +46,28 @@ def chunks(offsets: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
+def freeing_memory(task):
+    """A ``mapInArrow`` function that hands unused memory back to the system when its task ends.
+
+    Python workers are reused and would otherwise hold it while other work runs beside them.
+    """
+
+    def run(batches):
+        import ctypes
+        import gc
+
+        import pyarrow as pa
+
+        yield from task(batches)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+        if trim:
+            trim(0)
+
+    return run
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """The bytes with A-Z in lower case and all others as they are."""
     return _ASCII_LOWER[data]

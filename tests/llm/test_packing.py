@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 
 import numpy as np
@@ -23,6 +24,18 @@ def test_ids_equal_those_of_whole_texts(vocabulary):
         assert ids.tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
+def test_ids_of_random_texts(vocabulary):
+    from tokenizers import Tokenizer
+
+    # Made-up texts of signs that tokenizers treat specially, capitals among them.
+    draw, signs = random.Random(7), [*"aBcXYz'',.;<|>|19 \n", "<|", "|>", "'S", "'Re", "\u0130", "\u00c9", "\u00df", "I\u0307"]
+    texts = ["".join(draw.choice(signs) for _ in range(draw.randrange(1, 25))) for _ in range(20_000)]
+    whole = Tokenizer.from_file(vocabulary)
+    want = [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
+    wrong = [t for t, a, b in zip(texts, WordTokenizer(vocabulary).encode(pa.array(texts)), want) if a.tolist() != b]
+    assert not wrong, wrong[:5]
+
+
 def test_every_token_lies_in_one_piece_without_gaps(odd_documents, no_documents, vocabulary):
     how = Packing(window=256, step=8)
     rows = pack_documents(odd_documents, vocabulary, how, with_ids=True).toPandas()
