@@ -40,8 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokenises the documents and places their pieces in training sequences."""
-    return pack_documents(docs, word_vocabulary())
+    """Tokenises the documents and places their pieces, with the token ids, in training sequences."""
+    return pack_documents(docs, word_vocabulary(), with_ids=True)
 
 
 STAGES = [
