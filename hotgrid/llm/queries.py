@@ -99,7 +99,7 @@ def is_held_out() -> Column:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's toxicity, by a classifier learnt from labels outside the held-out quarter."""
     docs = documents(spark, tables_dir)
-    classifier = train_classifier(docs, labels(spark, tables_dir).where(~is_held_out()))
+    classifier = train_classifier(docs.where(~is_held_out()), labels(spark, tables_dir).where(~is_held_out()))
     scored = docs.select("doc_id", is_held_out().alias("held_out"), toxicity_score("text", classifier).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 

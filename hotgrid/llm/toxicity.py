@@ -8,7 +8,9 @@ loss on unlabelled text as if it were clean, less the share that its toxic part
 causes, which the class prior and the confirmed examples tell. That difference
 can't truly be negative; where it is, the fit has gone too far and steps back.
 
-Features are the first letters of the words, so that inflected forms share them.
+Features are whole words and their first letters, so that inflected forms share some.
+In scripts of thousands of characters, which put no spaces between words, every
+two and three characters in a row are features too. So all of a text counts.
 Only features much more frequent in toxic than in unlabelled text get a weight;
 a long text therefore gathers no score from ordinary words.
 """
@@ -24,24 +26,30 @@ from pyspark.sql import functions as F
 from hotgrid.llm.words import chunks, lower_ascii, text_buffers, word_bounds, word_hashes
 
 PREFIXES = (3, 4, 5, 6)
+RUNS = (2, 3)
+# First byte of characters of three and more bytes, among them Chinese, Japanese and Thai.
+_LONG_CHARACTER = 0xE0
 
 
 @dataclass(frozen=True)
 class Training:
-    """``labelled_rows`` bounds the sample that the classifier is fitted on.
+    """``labelled_rows`` and ``unlabelled_rows`` bound the two samples that the classifier is fitted on.
 
-    A feature gets a weight if it occurs ``lift`` times as often in toxic as in
-    unlabelled texts, and in more toxic ones than chance explains by ``deviations``
-    standard deviations.
+    ``prior`` is the share of toxic texts among all; without it, it is estimated
+    as their share in the labelled sample. A feature gets a weight if it occurs
+    ``lift`` times as often in confirmed as in unlabelled texts, and in more
+    confirmed ones than chance explains by ``deviations`` standard deviations.
     """
 
     labelled_rows: int = 12_000
+    unlabelled_rows: int = 24_000
+    prior: float | None = None
     feature_bits: int = 20
     lift: float = 3.0
     deviations: float = 5.0
     steps: int = 400
     rate: float = 0.05
-    decay: float = 1e-4
+    decay: float = 3e-4
 
 
 @dataclass(frozen=True)
@@ -61,28 +69,38 @@ def text_features(texts, bits: int):
         part = lower_ascii(data[offsets[first]: offsets[last]])
         starts, ends, word_at = word_bounds(part, offsets[first: last + 1] - offsets[first])
         owner = np.repeat(np.arange(first, last), np.diff(word_at))
-        hashed, owners = [], []
+        # Where each character starts, and the number of the first one of every word.
+        characters = np.append(np.flatnonzero(part & 0xC0 != 0x80), len(part))
+        begin, end = np.searchsorted(characters, starts), np.searchsorted(characters, ends)
+        hashed, owners = [word_hashes(part, starts, ends)], [owner]
         for k in PREFIXES:
-            long = ends - starts >= k
-            hashed.append(word_hashes(part, starts[long], starts[long] + k) >> np.uint64(64 - bits))
+            long = end - begin > k
+            hashed.append(word_hashes(part, starts[long], characters[begin[long] + k]))
             owners.append(owner[long])
+        dense = np.flatnonzero(part[characters[:-1]] >= _LONG_CHARACTER)
+        if len(dense):
+            word = np.searchsorted(begin, dense, "right") - 1
+            for k in RUNS:
+                inside = dense + k <= end[word]
+                hashed.append(word_hashes(part, characters[dense[inside]], characters[dense[inside] + k]))
+                owners.append(owner[word[inside]])
+        hashed = [h >> np.uint64(64 - bits) for h in hashed]
         yield first, last, np.concatenate(owners), np.concatenate(hashed).astype(np.int64)
 
 
-def fit(owner: np.ndarray, feature: np.ndarray, toxic: np.ndarray, how: Training = Training()) -> Classifier:
+def fit(owner: np.ndarray, feature: np.ndarray, confirmed: np.ndarray, prior: float,
+        how: Training = Training()) -> Classifier:
     """Fits the classifier on distinct ``(owner, feature)`` pairs.
 
-    ``toxic`` marks the confirmed examples. All texts together serve as the
-    unlabelled ones, and the share of confirmed examples is the class prior.
+    ``confirmed`` marks the toxic examples among the texts; the others are
+    unlabelled, and a share of about ``prior`` of them is toxic as well.
     """
-    n, size = len(toxic), 1 << how.feature_bits
-    positive = np.flatnonzero(toxic)
-    if not len(positive):
+    n, size = len(confirmed), 1 << how.feature_bits
+    positive, unlabelled = np.flatnonzero(confirmed), np.flatnonzero(~confirmed)
+    if not len(positive) or not len(unlabelled) or not 0 < prior < 1:
         return Classifier(how.feature_bits, np.zeros(0, np.int64), np.zeros(0), -4.0)
-    prior = len(positive) / n
-    in_toxic = np.bincount(feature[toxic[owner]], minlength=size)
-    in_all = np.bincount(feature, minlength=size)
-    expected = in_all * prior
+    in_toxic = np.bincount(feature[confirmed[owner]], minlength=size)
+    expected = np.bincount(feature[~confirmed[owner]], minlength=size) * (len(positive) / len(unlabelled))
     unlikely = in_toxic - expected >= how.deviations * np.sqrt(expected + 0.5)
     chosen = np.flatnonzero(unlikely & (in_toxic >= how.lift * expected))
     column = np.full(size, -1)
@@ -90,16 +108,16 @@ def fit(owner: np.ndarray, feature: np.ndarray, toxic: np.ndarray, how: Training
     kept = column[feature] >= 0
     row, col = owner[kept], column[feature[kept]]
 
-    weights, bias = np.zeros(len(chosen)), float(np.log(prior / (1 - prior + 1e-9)))
+    weights, bias = np.zeros(len(chosen)), float(np.log(prior / (1 - prior)))
     means = [np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)]
     for step in range(1, how.steps + 1):
         score = bias + np.bincount(row, weights[col], minlength=n)
         chance = 1 / (1 + np.exp(-np.clip(score, -30, 30)))
         # Logistic losses: of calling a text clean, and of calling a toxic one toxic.
         as_clean = np.logaddexp(0, score)
-        clean_risk = as_clean.mean() - prior * as_clean[positive].mean()
-        slope = chance / n
-        slope[positive] -= prior * chance[positive] / len(positive)
+        clean_risk = as_clean[unlabelled].mean() - prior * as_clean[positive].mean()
+        slope = chance / len(unlabelled)
+        slope[positive] = -prior * chance[positive] / len(positive)
         if clean_risk < 0:
             slope = -slope
         else:
@@ -114,15 +132,21 @@ def fit(owner: np.ndarray, feature: np.ndarray, toxic: np.ndarray, how: Training
 
 
 def train_classifier(docs: DataFrame, labels: DataFrame, how: Training = Training()) -> Classifier:
-    """Learns from the documents that ``labels`` (``doc_id, toxic``) covers.
+    """Learns from the toxic documents in ``labels`` (``doc_id, toxic``) and from ``docs`` without labels.
 
-    At most ``how.labelled_rows`` labelled documents are used, picked by a hash
-    of their id; this bound keeps what reaches the driver constant. Null labels
-    are skipped, and of contradicting ones the toxic label counts. Without
-    any toxic example all scores are low.
+    Both samples are picked by a hash of the id and bounded by ``how``, which
+    keeps what reaches the driver constant. Null labels are skipped, and of
+    contradicting ones the toxic label counts. Without any toxic example all
+    scores are low.
     """
-    sample = (labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(how.labelled_rows))
+    def sample(ids: DataFrame, seed: int, most: int) -> DataFrame:
+        return ids.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(most)
+
+    labelled = sample(labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(
+        F.max("toxic").alias("toxic")), 1, how.labelled_rows)
+    prior = how.prior if how.prior is not None else labelled.agg(F.avg("toxic")).first()[0] or 0.0
+    unlabelled = sample(docs.select("doc_id").where("doc_id is not null"), 2, how.unlabelled_rows)
+    chosen = labelled.where("toxic = 1").unionByName(unlabelled.distinct().withColumn("toxic", F.lit(0)))
     bits = how.feature_bits
 
     def distinct_features(batches):
@@ -135,13 +159,13 @@ def train_classifier(docs: DataFrame, labels: DataFrame, how: Training = Trainin
                 values = pa.ListArray.from_arrays(pa.array(at), pa.array((pairs & ((1 << bits) - 1)).astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([batch.column("toxic").slice(first, last - first), values], ["toxic", "features"])
 
-    # The sample's size has a fixed bound, so it can be sent to all tasks.
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id")
+    # The samples' size has a fixed bound, so they can be sent to all tasks.
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
     table = rows.select(F.col("toxic").cast("int"), "text").mapInArrow(distinct_features, "toxic int, features array<int>").toArrow()
     features = table.column("features").combine_chunks()
     lengths = features.value_lengths().to_numpy()
     return fit(np.repeat(np.arange(len(lengths)), lengths), features.flatten().to_numpy().astype(np.int64),
-               table.column("toxic").to_numpy() == 1, how)
+               table.column("toxic").to_numpy() == 1, float(prior), how)
 
 
 def toxicity_score(text: Column | str, classifier: Classifier) -> Column:

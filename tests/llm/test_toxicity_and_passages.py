@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from hotgrid.llm.passages import Repeats, factors, repeated_passages
-from hotgrid.llm.toxicity import Classifier, toxicity_score, train_classifier, without_toxic
+from hotgrid.llm.toxicity import Classifier, Training, toxicity_score, train_classifier, without_toxic
 from tests.llm.conftest import prose
 
 
@@ -28,6 +28,31 @@ def test_held_out_texts_are_told_apart(spark, odd_documents, no_documents):
     assert isinstance(none, Classifier) and without_toxic(no_documents, none).count() == 0
 
 
+def test_most_toxic_texts_are_unconfirmed(spark):
+    # Made-up insults that clean words resemble up to the sixth letter, and some inside unspaced text.
+    rng, rows = random.Random(5), []
+    for i in range(4_000):
+        toxic, kind = i % 4 == 0, i % 3
+        words = prose(i, rng.randint(20, 80)).split(" ")
+        words[3] = "grobnikant" if toxic and kind else "grobnikell"
+        if toxic and not kind:
+            words[5] = "\u65e5\u672c\u8a9e\u306e\u5929\u6c17\u9b54\u9b3c\u3067\u3059"
+        elif not kind:
+            words[5] = "\u65e5\u672c\u8a9e\u306e\u5929\u6c17\u6674\u308c\u3067\u3059"
+        rows.append((i, " ".join(words), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    confirmed = docs.where("toxic = 1 and doc_id % 5 = 0").select("doc_id", "toxic")
+
+    def correct(prior):
+        classifier = train_classifier(docs.drop("toxic"), confirmed, Training(prior=prior))
+        scored = docs.where("doc_id % 5 != 0").select("toxic", toxicity_score("text", classifier).alias("s")).toPandas()
+        return ((scored.s >= 0.5) == (scored.toxic == 1)).mean()
+
+    assert correct(0.25) > 0.98
+    # As if all unlabelled texts were clean, the unconfirmed ones are lost.
+    assert correct(0.01) < 0.8
+
+
 def removed_by_brute_force(texts, width):
     first = {}
     for i in sorted(texts):
