@@ -21,7 +21,8 @@ from hotgrid.work_tables import materialize
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Removes documents that a classifier learnt from the labels calls toxic."""
-    return without_toxic(docs, train_classifier(docs, labels(spark, tables_dir).where(~is_held_out())))
+    known = labels(spark, tables_dir).where(~is_held_out())
+    return without_toxic(docs, train_classifier(docs.where(~is_held_out()), known))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
