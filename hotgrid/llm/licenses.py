@@ -1,16 +1,21 @@
 """Licence notices inside documents, found by MinHash and confirmed by containment.
 
-Templates are cut into pieces of at most ``STEP`` words. A text is covered by
-windows of twice as many words that overlap by half, so each piece that occurs in
-it lies wholly in one window. A window retrieves the pieces that it shares a
-MinHash sample with. There are 128 bands of one sample each: a piece that makes
-up a tenth of its window is missed with a probability of one in 700,000.
-Retrieved pieces are then looked for exactly: enough of their word shingles must
-stand near each other in the text.
+Words are compared without the punctuation around them. Notices are cut into
+pieces of at most ``STEP`` words. A text is covered by windows of twice as many
+words that overlap by half, so each piece that occurs in it lies wholly in one
+window. A window retrieves the notices with a piece that it shares a MinHash
+sample with. There are 128 bands of one sample each: a piece that makes up a
+tenth of its window is missed with a probability of one in 700,000.
+
+A retrieved notice is then looked for as a whole: enough of its word shingles
+must stand together in the text, and with them the words that tell its licence
+and version from others.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,58 +34,107 @@ WIDTH = 3
 STEP = 16
 BANDS = 128
 
-# Public licence notices, by the identifier of the licence.
-TEMPLATES = {
-    "MIT": (
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files (the \"Software\"), to deal in the Software without restriction",
-    ),
-    "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-        "compliance with the License. You may obtain a copy of the License at",
-    ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation, either version 3 of the License",
-    ),
-    "BSD": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met:",
-    ),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.",),
-    "CC-BY-SA-4.0": ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",),
-}
+class Notice(NamedTuple):
+    """A notice, and the phrases in it that must stand in the text word by word."""
+
+    license: str
+    text: str
+    required: tuple[str, ...]
+
+
+def _gnu(license: str, name: str, version: str) -> list[Notice]:
+    """The short and the long notice of a GNU licence."""
+    phrases = (f"GNU {name}General Public License", f"version {version}")
+    return [Notice(license, f"licensed under the GNU {name}General Public License, version {version}.", phrases),
+            Notice(license, "is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                   f"{name}General Public License as published by the Free Software Foundation, either version "
+                   f"{version} of the License", phrases)]
+
+
+# Public licence notices.
+NOTICES = (
+    Notice("MIT", "Released under the MIT License.", ("MIT License",)),
+    Notice("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+           "associated documentation files (the \"Software\"), to deal in the Software without restriction",
+           ("free of charge",)),
+    Notice("Apache-2.0", "Licensed under the Apache License, Version 2.0.", ("Apache License, Version 2.0",)),
+    *_gnu("GPL-2.0", "", "2"), *_gnu("GPL-3.0", "", "3"), *_gnu("LGPL-2.1", "Lesser ", "2.1"),
+    *_gnu("LGPL-3.0", "Lesser ", "3"), *_gnu("AGPL-3.0", "Affero ", "3"),
+    Notice("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+           "provided that the following conditions are met:", ("source and binary forms",)),
+    Notice("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0.", ("Mozilla Public License, v. 2.0",)),
+    Notice("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0.", ("Mozilla Public License, version 2.0",)),
+    Notice("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+           "is hereby granted", ("with or without fee",)),
+    Notice("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring "
+           "rights to this work", ("waived all copyright",)),
+    Notice("CC0-1.0", "Licensed under CC0 1.0.", ("CC0 1.0",)),
+    Notice("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0.", ("CC BY-NC 4.0",)),
+    Notice("CC-BY-4.0", "Licensed under CC BY 4.0.", ("CC BY 4.0",)),
+    Notice("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+           ("Attribution-ShareAlike 4.0",)),
+)
 
 MATCHES = "array<struct<license:string,start:long,end:long,containment:double>>"
 _FACTORS = (mixed(np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0xA24BAED4963EE407)) >> np.uint64(32)).astype(
     np.uint32) | np.uint32(1)
 
 
-def shingles_of(text: str) -> np.ndarray:
-    """Hashes of the text's runs of ``WIDTH`` words, in order, after A-Z are lowered."""
-    data = lower_ascii(np.frombuffer(text.encode(), np.uint8))
-    starts, ends, _ = word_bounds(data, np.array([0, len(data)]))
-    return gram_hashes(word_hashes(data, starts, ends), WIDTH)
+_IS_PUNCTUATION = np.zeros(256, bool)
+_IS_PUNCTUATION[[b for b in range(0x21, 0x7F) if not chr(b).isalnum()]] = True
+
+
+def bare_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words without the punctuation around them, and each text's first word.
+
+    Up to four signs go on each side, but never the whole word.
+    """
+    data = lower_ascii(data)
+    starts, ends, word_at = word_bounds(data, offsets)
+    for _ in range(4 if len(starts) else 0):
+        starts = starts + (_IS_PUNCTUATION[data[starts]] & (ends - starts > 1))
+        ends = ends - (_IS_PUNCTUATION[data[ends - 1]] & (ends - starts > 1))
+    return word_hashes(data, starts, ends), word_at
+
+
+def words_of(text: str) -> np.ndarray:
+    """Hashes of a text's bare words."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    return bare_words(data, np.array([0, len(data)]))[0]
 
 
 def _folded(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(32)).astype(np.uint32)
 
 
-def template_pieces(templates: dict[str, tuple[str, ...]]) -> list[tuple[str, np.ndarray]]:
-    """``(license, shingles)`` of every piece; the last piece of a notice reaches back to full length."""
-    pieces = []
-    for name, notices in templates.items():
-        for notice in notices:
-            all_ = shingles_of(notice)
-            for at in range(0, len(all_), STEP - WIDTH + 1):
-                end = min(at + STEP - WIDTH + 1, len(all_))
-                pieces.append((name, all_[max(0, end - (STEP - WIDTH + 1)): end]))
-    return pieces
+def pieces_of(notice: Notice) -> list[np.ndarray]:
+    """The shingles of each piece; the last one reaches back to full length."""
+    shingles, size = gram_hashes(words_of(notice.text), WIDTH), STEP - WIDTH + 1
+    ends = [min(at + size, len(shingles)) for at in range(0, len(shingles), size)]
+    return [shingles[max(0, end - size): end] for end in ends]
+
+
+def _holds(words: np.ndarray, phrase: np.ndarray) -> bool:
+    """Whether the phrase stands in the words, word by word."""
+    at = np.flatnonzero(words[: max(0, len(words) - len(phrase) + 1)] == phrase[0])
+    return any((words[i: i + len(phrase)] == phrase).all() for i in at.tolist())
+
+
+def _found(words: np.ndarray, shingles: np.ndarray, notice: np.ndarray, phrases: list[np.ndarray],
+           least: float) -> tuple[int, int, float] | None:
+    """Where a notice stands in a stretch of words: first word, end, and share of its shingles."""
+    here = np.isin(shingles, notice)
+    # The stretch, a fifth longer than the notice, that holds most of it.
+    room = len(notice) + len(notice) // 5 + 1
+    total = np.concatenate([[0], np.cumsum(here)])
+    begin = int((total[np.minimum(np.arange(len(here)) + room, len(here))] - total[:-1]).argmax())
+    places = begin + np.flatnonzero(here[begin: begin + room])
+    share = len(np.unique(shingles[places])) / len(np.unique(notice))
+    start, end = int(places[0]), int(places[-1]) + WIDTH
+    # A differing word may stand at either end of what agrees.
+    if share < least or not all(_holds(words[max(0, start - 1): end + 1], p) for p in phrases):
+        return None
+    return start, end, share
 
 
 def _retrieving_windows(shingles: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -99,15 +153,16 @@ def _retrieving_windows(shingles: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(hit) * STEP
 
 
-def licenses_in(text: Column | str, templates: dict[str, tuple[str, ...]] = TEMPLATES, least: float = 0.8) -> Column:
+def licenses_in(text: Column | str, notices: tuple[Notice, ...] = NOTICES, least: float = 0.8) -> Column:
     """``array<struct<license, start, end, containment>>``: the notices in a text.
 
-    Positions count words, ends are exclusive. A match holds at least
-    ``least`` of a piece's shingles; matches of one licence that touch are
-    joined and keep the highest containment. Null and empty texts have none.
+    Positions count words, ends are exclusive. A match holds at least ``least``
+    of a notice's shingles and all of its required phrases; matches of one
+    licence that touch are joined and keep the highest containment. Null and
+    empty texts have none.
     """
-    pieces = template_pieces(templates)
-    keys = np.stack([(_folded(p)[None, :] * _FACTORS[:, None]).min(axis=1) for _, p in pieces])
+    keys = np.stack([(_folded(p)[None, :] * _FACTORS[:, None]).min(axis=1) for n in notices for p in pieces_of(n)])
+    wanted = [(n.license, gram_hashes(words_of(n.text), WIDTH), [words_of(p) for p in n.required]) for n in notices]
 
     @F.arrow_udf(MATCHES)
     def find(texts):
@@ -118,22 +173,21 @@ def licenses_in(text: Column | str, templates: dict[str, tuple[str, ...]] = TEMP
         found: list[list[dict]] = [[] for _ in range(len(texts))]
         data, offsets = text_buffers(texts)
         for first, last in chunks(offsets):
-            part = lower_ascii(data[offsets[first]: offsets[last]])
-            starts, ends, word_at = word_bounds(part, offsets[first: last + 1] - offsets[first])
-            shingles = gram_hashes(word_hashes(part, starts, ends), WIDTH)
+            words, word_at = bare_words(data[offsets[first]: offsets[last]], offsets[first: last + 1] - offsets[first])
+            shingles = gram_hashes(words, WIDTH)
             for at in _retrieving_windows(_folded(shingles), keys).tolist():
                 for owner in range(np.searchsorted(word_at, at, "right") - 1, last - first):
-                    low, high = max(at, word_at[owner]), min(at + 2 * STEP, word_at[owner + 1] - WIDTH + 1)
                     if word_at[owner] >= at + 2 * STEP:
                         break
-                    near = shingles[low:high]
-                    for name, piece in pieces:
-                        places = np.flatnonzero(np.isin(near, piece))
-                        share = len(np.unique(near[places])) / len(np.unique(piece))
-                        if share >= least:
-                            start = int(low + places[0] - word_at[owner])
-                            end = int(low + places[-1] + WIDTH - word_at[owner])
-                            _add(found[first + owner], name, start, end, share)
+                    start, end = int(word_at[owner]), int(word_at[owner + 1])
+                    near = shingles[max(at, start): max(0, min(at + 2 * STEP, end - WIDTH + 1))]
+                    for name, notice, phrases in wanted:
+                        if not np.isin(near, notice).any():
+                            continue
+                        low, high = max(start, at - len(notice)), min(end, at + 2 * STEP + len(notice) + WIDTH)
+                        match = _found(words[low:high], shingles[low: high - WIDTH + 1], notice, phrases, least)
+                        if match:
+                            _add(found[first + owner], name, low - start + match[0], low - start + match[1], match[2])
         return pa.array(found, kind)
 
     return find(text)

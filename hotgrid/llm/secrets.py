@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +35,9 @@ class EntropyScan:
     """Window length in characters and the least bits per character by class.
 
     Random hexadecimal digits reach about 3.3 bits in a window of 20 and random
-    letters with digits about 4.0; words and numbers stay below. Strings
+    letters with digits about 4.0; words and numbers stay below. A string of
+    less than a window is one window of its own, with limits lowered in
+    proportion to the bits that so many characters can have. Strings
     without a digit or without a letter are never secrets here. ``allowed``
     lists patterns whose matches are left alone.
     """
@@ -51,10 +55,11 @@ class EntropyScan:
 
 def entropy_spans(text: str, start: int, end: int, scan: EntropyScan) -> list[tuple[int, int]]:
     """Spans of ``text[start:end]`` whose windows are too random for their class."""
-    w = scan.window
     part = text[start:end]
-    if len(part) < w or part.isalpha() or part.isdigit():
+    if part.isalpha() or part.isdigit():
         return []
+    w = min(scan.window, len(part))
+    share = math.log2(w) / math.log2(scan.window)
     if any(re.fullmatch(p, part) for p in scan.allowed):
         return []
     term = [0.0] + [c * math.log2(c) for c in range(1, w + 2)]
@@ -70,10 +75,10 @@ def entropy_spans(text: str, start: int, end: int, scan: EntropyScan) -> list[tu
             counts[sign] = n + step
             digits += step * sign.isdigit()
             letters += step * sign.isalpha()
-            others += step * (sign not in "0123456789abcdef")
+            others += step * (sign not in "0123456789abcdefABCDEF")
         if i >= w - 1 and digits and letters:
             bits = math.log2(w) - total / w
-            if bits >= (scan.mixed_bits if others else scan.hex_bits):
+            if bits >= share * (scan.mixed_bits if others else scan.hex_bits):
                 a, b = start + i - w + 1, start + i + 1
                 if out and a <= out[-1][1]:
                     out[-1] = (out[-1][0], b)
@@ -97,10 +102,13 @@ def secret_spans(text: str | None, scan: EntropyScan = EntropyScan()) -> list[tu
     found += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 18]
     for run in _UNBROKEN.finditer(text):
         found += [("hex", *m.span()) for m in _HEX.finditer(text, *run.span())]
-    known = list(found)
+    # How far the known spans reach that start at or before each of their starts.
+    starts = sorted(s for _, s, _ in found)
+    reach = list(accumulate((e for _, e in sorted((s, e) for _, s, e in found)), max))
     for run in _UNBROKEN.finditer(text):
         for a, b in entropy_spans(text, *run.span(), scan):
-            if not any(s <= a and b <= e for _, s, e in known):
+            before = bisect_right(starts, a)
+            if not before or reach[before - 1] < b:
                 found.append(("entropy", a, b))
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0]), f[2]))
 

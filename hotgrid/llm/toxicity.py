@@ -23,7 +23,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hotgrid.llm.words import chunks, lower_ascii, text_buffers, word_bounds, word_hashes
+from hotgrid.llm.words import chunks, freeing_memory, lower_ascii, text_buffers, word_bounds, word_hashes
+from hotgrid.work_tables import materialize
 
 PREFIXES = (3, 4, 5, 6)
 RUNS = (2, 3)
@@ -46,7 +47,7 @@ class Training:
     prior: float | None = None
     feature_bits: int = 20
     lift: float = 3.0
-    deviations: float = 5.0
+    deviations: float = 4.0
     steps: int = 400
     rate: float = 0.05
     decay: float = 3e-4
@@ -88,25 +89,18 @@ def text_features(texts, bits: int):
         yield first, last, np.concatenate(owners), np.concatenate(hashed).astype(np.int64)
 
 
-def fit(owner: np.ndarray, feature: np.ndarray, confirmed: np.ndarray, prior: float,
+def fit(owner: np.ndarray, feature: np.ndarray, confirmed: np.ndarray, prior: float, chosen: np.ndarray,
         how: Training = Training()) -> Classifier:
-    """Fits the classifier on distinct ``(owner, feature)`` pairs.
+    """Fits weights for the ``chosen`` features on distinct ``(owner, feature)`` pairs that hold no others.
 
     ``confirmed`` marks the toxic examples among the texts; the others are
     unlabelled, and a share of about ``prior`` of them is toxic as well.
     """
-    n, size = len(confirmed), 1 << how.feature_bits
+    n = len(confirmed)
     positive, unlabelled = np.flatnonzero(confirmed), np.flatnonzero(~confirmed)
     if not len(positive) or not len(unlabelled) or not 0 < prior < 1:
         return Classifier(how.feature_bits, np.zeros(0, np.int64), np.zeros(0), -4.0)
-    in_toxic = np.bincount(feature[confirmed[owner]], minlength=size)
-    expected = np.bincount(feature[~confirmed[owner]], minlength=size) * (len(positive) / len(unlabelled))
-    unlikely = in_toxic - expected >= how.deviations * np.sqrt(expected + 0.5)
-    chosen = np.flatnonzero(unlikely & (in_toxic >= how.lift * expected))
-    column = np.full(size, -1)
-    column[chosen] = np.arange(len(chosen))
-    kept = column[feature] >= 0
-    row, col = owner[kept], column[feature[kept]]
+    row, col = owner, np.searchsorted(chosen, feature)
 
     weights, bias = np.zeros(len(chosen)), float(np.log(prior / (1 - prior)))
     means = [np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)]
@@ -131,6 +125,20 @@ def fit(owner: np.ndarray, feature: np.ndarray, confirmed: np.ndarray, prior: fl
     return Classifier(how.feature_bits, chosen, weights, bias)
 
 
+def telling_features(table: DataFrame, how: Training) -> np.ndarray:
+    """The features that are much more frequent in confirmed than in unlabelled texts, rising.
+
+    ``table`` has ``toxic`` and the distinct ``features`` of each text. There are at most ``2**feature_bits``.
+    """
+    sizes = {r["toxic"]: r["count"] for r in table.groupBy("toxic").count().collect()}
+    counts = table.select("toxic", F.explode("features").alias("feature")).groupBy("feature").agg(
+        F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_others"))
+    expected = F.col("in_others") * (sizes.get(1, 0) / max(sizes.get(0, 0), 1))
+    unlikely = F.col("in_toxic") - expected >= how.deviations * F.sqrt(expected + 0.5)
+    rows = counts.where(unlikely & (F.col("in_toxic") >= how.lift * expected)).select("feature").toArrow()
+    return np.sort(rows.column("feature").to_numpy().astype(np.int64))
+
+
 def train_classifier(docs: DataFrame, labels: DataFrame, how: Training = Training()) -> Classifier:
     """Learns from the toxic documents in ``labels`` (``doc_id, toxic``) and from ``docs`` without labels.
 
@@ -161,11 +169,25 @@ def train_classifier(docs: DataFrame, labels: DataFrame, how: Training = Trainin
 
     # The samples' size has a fixed bound, so they can be sent to all tasks.
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-    table = rows.select(F.col("toxic").cast("int"), "text").mapInArrow(distinct_features, "toxic int, features array<int>").toArrow()
-    features = table.column("features").combine_chunks()
+    table = materialize(rows.select(F.col("toxic").cast("int"), "text").mapInArrow(
+        freeing_memory(distinct_features), "toxic int, features array<int>"), "features")
+    chosen = telling_features(table, how)
+
+    def only_chosen(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            lists = batch.column("features")
+            values, kept = lists.flatten(), np.isin(lists.flatten().to_numpy(), chosen)
+            at = np.concatenate([[0], np.cumsum(kept)])[lists.offsets.to_numpy() - lists.offsets[0].as_py()].astype(np.int32)
+            left = pa.ListArray.from_arrays(pa.array(at), values.filter(pa.array(kept)))
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), left], ["toxic", "features"])
+
+    sparse = table.mapInArrow(only_chosen, "toxic int, features array<int>").toArrow()
+    features = sparse.column("features").combine_chunks()
     lengths = features.value_lengths().to_numpy()
     return fit(np.repeat(np.arange(len(lengths)), lengths), features.flatten().to_numpy().astype(np.int64),
-               table.column("toxic").to_numpy() == 1, float(prior), how)
+               sparse.column("toxic").to_numpy() == 1, float(prior), chosen, how)
 
 
 def toxicity_score(text: Column | str, classifier: Classifier) -> Column:
