@@ -184,7 +184,8 @@ def packed(pieces: DataFrame, how: Packing = Packing()) -> DataFrame:
     The pieces of a sequence follow each other without gaps and never exceed
     the window. An empty table stays empty.
     """
-    pieces = materialize(pieces.withColumn("_size", F.ceil(F.col("length") / how.step).cast("long")), "pieces")
+    pieces = materialize(pieces.withColumns({
+        "_piece": F.monotonically_increasing_id(), "_size": F.ceil(F.col("length") / how.step).cast("long")}), "pieces")
     counts = {r["_size"]: r["count"] for r in pieces.groupBy("_size").count().collect()}
     histogram = np.array([counts.get(i + 1, 0) for i in range(how.bins)], np.int64)
     runs = _slots(packing_plan(histogram, how.depth), how.bins)
@@ -201,17 +202,19 @@ def packed(pieces: DataFrame, how: Packing = Packing()) -> DataFrame:
                 first, first_sequence, count, first_slot = run[np.searchsorted(run[:, 0], rank[mine], "right") - 1].T
                 sequence[mine] = first_sequence + (rank[mine] - first) // count
                 slot[mine] = first_slot + (rank[mine] - first) % count
-            kept = [n for n in batch.schema.names if n not in ("_size", "_rank")]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(n) for n in kept), pa.array(sequence), pa.array(slot)], [*kept, "sequence_id", "_slot"])
+                [batch.column("_piece"), batch.column("length"), pa.array(sequence), pa.array(slot)],
+                ["_piece", "length", "sequence_id", "_slot"])
 
-    ranked = numbered_within(pieces, "_size", F.struct("doc_id", "start"), ["doc_id", "start"], "_rank",
+    # Places are worked out on a few numbers; token ids and other columns join them at the end.
+    narrow = pieces.select("_piece", "_size", "doc_id", "start", F.col("length").cast("long"))
+    ranked = numbered_within(narrow, "_size", F.struct("doc_id", "start"), ["doc_id", "start"], "_rank",
                              int(histogram.sum()))
-    kept = pieces.drop("_size")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    placed = ranked.select(*kept.columns, "_size", "_rank").mapInArrow(place, f"{schema}, sequence_id long, _slot long")
+    placed = ranked.select("_piece", "length", "_size", "_rank").mapInArrow(
+        place, "_piece long, length long, sequence_id long, _slot long")
     before = Window.partitionBy("sequence_id").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
-    return placed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)).cast("long")).drop("_slot")
+    offset = F.coalesce(F.sum("length").over(before), F.lit(0)).cast("long").alias("offset")
+    return pieces.drop("_size").join(placed.select("_piece", "sequence_id", offset), "_piece").drop("_piece")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, how: Packing = Packing(), with_ids: bool = False) -> DataFrame:
