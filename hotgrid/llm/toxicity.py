@@ -43,14 +43,14 @@ class Training:
     """
 
     labelled_rows: int = 12_000
-    unlabelled_rows: int = 24_000
+    unlabelled_rows: int = 12_000
     prior: float | None = None
     feature_bits: int = 20
     lift: float = 3.0
-    deviations: float = 4.0
+    deviations: float = 5.0
     steps: int = 400
     rate: float = 0.05
-    decay: float = 3e-4
+    decay: float = 1e-3
 
 
 @dataclass(frozen=True)
