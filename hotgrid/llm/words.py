@@ -112,11 +112,19 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word, from one running polynomial over all bytes."""
+# Numbers that stand for the 256 bytes in the second hash of a word.
+_SECOND_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x632BE59BD9B4E019))
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, second: bool = False) -> np.ndarray:
+    """A 64-bit hash of each word, from one running polynomial over all bytes.
+
+    ``second`` gives another hash, independent of the first: both make 128 bits.
+    """
     up, down = _power_tables(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=total[1:])
+    values = _SECOND_VALUES[data] if second else data.astype(np.uint64) + np.uint64(1)
+    np.cumsum(values * up[: len(data)], out=total[1:])
     return mixed((total[ends] - total[starts]) * down[starts])
 
 

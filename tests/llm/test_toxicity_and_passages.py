@@ -3,7 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from hotgrid.llm.passages import Repeats, factors, repeated_passages
+from hotgrid.llm.passages import Repeats, covered, factors, repeated_passages
 from hotgrid.llm.toxicity import Classifier, Training, toxicity_score, train_classifier, without_toxic
 from tests.llm.conftest import prose
 
@@ -77,8 +77,21 @@ def test_passages_equal_brute_force(spark):
         texts[i] = " ".join(parts)
     texts |= {300: "", 301: "a b", 302: texts[7], 303: texts[7] + " " + texts[8]}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in repeated_passages(docs).collect()}
+    rows = repeated_passages(docs).collect()
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in rows}
     assert got == removed_by_brute_force(texts, 13)
+    words, n_factors = {i: t.split() for i, t in texts.items()}, 0
+    for r in rows:
+        for f in r.factors:
+            length = f.end - f.start
+            assert length >= 13 and f.source < r.doc_id
+            assert words[r.doc_id][f.start: f.end] == words[f.source][f.source_start: f.source_start + length]
+            n_factors += 1
+        inside = {k for f in r.factors for k in range(f.start, f.end)}
+        assert inside == {k for s in r.spans for k in range(s.start, s.end)} and len(inside) == r.n_removed
+    assert n_factors > 100
+    # A copy is one factor from the text it was taken from, but for what that text has from earlier ones.
+    assert {f.source for f in rows[[r.doc_id for r in rows].index(302)].factors} <= set(range(8))
 
 
 def test_odd_rows_lose_only_what_earlier_ones_have(odd_documents, no_documents):
@@ -89,6 +102,14 @@ def test_odd_rows_lose_only_what_earlier_ones_have(odd_documents, no_documents):
     assert repeated_passages(no_documents, Repeats(window=5, anchor=3)).count() == 0
 
 
-def test_factors_join_at_their_boundaries():
-    assert factors(np.array([2, 3, 7, 40]), 5).tolist() == [[2, 12], [40, 45]]
-    assert factors(np.array([], int), 5).tolist() == []
+def test_factors_end_where_their_source_goes_on_differently():
+    owner, place = np.array([0, 0, 0, 0, 1]), np.array([2, 3, 4, 9, 10])
+    source, there = np.array([7, 7, 5, 5, 5]), np.array([30, 31, 0, 5, 6])
+    assert [a.tolist() for a in factors(owner, place, source, there, 5)] == [
+        [0, 0, 0, 1], [2, 4, 9, 10], [8, 9, 14, 15], [7, 5, 5, 5], [30, 0, 5, 6]]
+    assert [len(a) for a in factors(*[np.zeros(0, int)] * 4, 5)] == [0] * 5
+
+
+def test_overlapping_factors_cover_one_span():
+    assert covered([2, 4, 9, 40], [8, 9, 14, 45]) == [[2, 14], [40, 45]]
+    assert covered([], []) == []
