@@ -118,12 +118,8 @@ def _shared_anchors(docs: DataFrame, how: Repeats) -> DataFrame:
                            .agg(F.collect_list("anchor").alias("anchors")), "lists")
 
 
-def _sources(docs: DataFrame, how: Repeats) -> DataFrame:
-    """``doc_id, sources``: the windows of each document that an earlier one has, and where they stand first.
-
-    Only windows whose anchor is in the column ``anchors`` are considered. A window of very
-    many documents is one row on one side of the join; Spark splits the other.
-    """
+def _candidate_windows(docs: DataFrame, how: Repeats) -> DataFrame:
+    """``key, more, doc_id, place``: the windows of each document whose anchor another document has too."""
 
     def emit(batches):
         import numpy as np
@@ -144,13 +140,32 @@ def _sources(docs: DataFrame, how: Repeats) -> DataFrame:
                     ["key", "more", "doc_id", "place"])
 
     with work_tables(docs.sparkSession, keep_last=True):
-        windows = materialize(docs.mapInArrow(emit, "key long, more long, doc_id long, place long"), "windows")
+        listed = docs.join(_shared_anchors(docs, how), "doc_id")
+        return materialize(listed.mapInArrow(emit, "key long, more long, doc_id long, place long"), "windows")
+
+
+def _repeated_windows(docs: DataFrame, how: Repeats) -> DataFrame:
+    """``doc_id, key, source, source_start``: windows that an earlier document has, and where they stand first.
+
+    A window of very many documents is one row on one side of the join; Spark splits the other.
+    """
+    with work_tables(docs.sparkSession, keep_last=True):
+        windows = _candidate_windows(docs, how)
         index = materialize(
             windows.groupBy("key", "more")
             .agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("high"), F.min_by("place", "doc_id").alias("source_start"))
             .where("source < high").drop("high"), "index")
         repeated = windows.drop("place").join(index, ["key", "more"]).where("doc_id > source")
-        return materialize(repeated.groupBy("doc_id").agg(
+        return materialize(repeated.select("doc_id", "key", "source", "source_start"), "repeated")
+
+
+def _sources(docs: DataFrame, how: Repeats) -> DataFrame:
+    """``doc_id, sources``: the repeated windows of each document as one list.
+
+    Every step removes the tables of the one before, so that few are on disk at once.
+    """
+    with work_tables(docs.sparkSession, keep_last=True):
+        return materialize(_repeated_windows(docs, how).groupBy("doc_id").agg(
             F.collect_list(F.struct("key", "source", "source_start")).alias("sources")), "sources")
 
 
@@ -198,8 +213,7 @@ def repeated_passages(docs: DataFrame, how: Repeats = Repeats()) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     known = rows.where("doc_id is not null")
-    with work_tables(docs.sparkSession, keep_last=True):
-        sources = _sources(known.join(_shared_anchors(known, how), "doc_id"), how)
+    sources = _sources(known, how)
 
     def parse(batches):
         import numpy as np
