@@ -23,6 +23,9 @@ PATIENCE_S = 21_600
 # clock. So the watermark is the time of the latest report, and no report is ever too late.
 _AHEAD_S = 100 * 366 * 86_400
 
+# Spans that a task holds while it shortens reports.
+_ROWS_HELD = 1_000_000
+
 STATE = "firsts array<long>, lasts array<long>, alarmed boolean"
 CHANGES = "object_id long, last_seen long, alarm_s long, back_s long, silent boolean"
 SILENCES_SCHEMA = CHANGES + ", batch_id long"
@@ -48,15 +51,30 @@ def silences(spans: list[tuple[int, int]], now: float, patience: int = PATIENCE_
 
 
 def _spans_heard(frames):
-    """Shortens reports to spans before they are shuffled, so a busy vessel sends few rows."""
+    """Shortens reports to spans before they are shuffled, so a vessel sends few rows however often it reports."""
+    waiting, n = [], 0
+    for frame in frames:
+        waiting.append(frame.assign(first_s=frame["epoch_s"], last_s=frame["epoch_s"]).drop(columns="epoch_s"))
+        n += len(frame)
+        if n >= _ROWS_HELD:
+            waiting = [_joined(waiting)]
+            n = len(waiting[0])
+            if n > _ROWS_HELD // 2:
+                yield waiting.pop()
+                n = 0
+    if waiting:
+        yield _joined(waiting)
+
+
+def _joined(frames):
+    """The spans of all ``frames``, those of one vessel at most the patience apart joined."""
     import pandas as pd
 
-    for frame in frames:
-        heard = frame.drop_duplicates().sort_values(["object_id", "epoch_s"])
-        new = heard.groupby("object_id")["epoch_s"].diff().isna() | (heard["epoch_s"].diff() > PATIENCE_S)
-        spans = heard.groupby([heard["object_id"], new.cumsum().rename("span")])["epoch_s"].agg(["min", "max"])
-        yield pd.DataFrame({"object_id": spans.index.get_level_values(0), "first_s": spans["min"].to_numpy(),
-                            "last_s": spans["max"].to_numpy()})
+    spans = pd.concat(frames).sort_values(["object_id", "first_s"], ignore_index=True)
+    vessel = spans["object_id"]
+    reached = spans.groupby("object_id")["last_s"].cummax().shift()
+    new = (vessel != vessel.shift()) | (spans["first_s"] - reached > PATIENCE_S)
+    return spans.groupby(new.cumsum()).agg({"object_id": "first", "first_s": "min", "last_s": "max"})
 
 
 def _follow(key, frames, state):
