@@ -56,7 +56,7 @@ def common_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nearest_vessels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nearest other vessel for every vessel and full ten minutes."""
-    return encounters.nearest_vessels(materialize(vessel_positions(spark, tables_dir), "positions"))
+    return encounters.nearest_vessels(vessel_positions(spark, tables_dir))
 
 
 def density_zoom_levels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -109,6 +109,15 @@ def test_nearest_vessels_near_and_far(spark):
     assert {(r.object_id, r.epoch_s): (r.distance_m, r.other_id) for r in got.collect()} == plain.nearest(where)
 
 
+def test_nearest_vessels_in_a_crowded_harbour(spark):
+    # Made-up berths: 160 rows 5 m apart, each of 250 vessels 2 m apart. Comparing all of them takes 1.6 billion pairs.
+    metre = 1 / (6_371_000 * math.pi / 180)
+    rows = [(600, 250 * y + x, 2 * x * metre, 5 * y * metre) for y in range(160) for x in range(250)]
+    got = nearest_vessels(spark.createDataFrame(rows, POINTS)).collect()
+    assert len(got) == len(rows)
+    assert all((r.other_id, r.distance_m) == (r.object_id + (-1 if r.object_id % 250 else 1), 2) for r in got)
+
+
 def test_density_at_every_zoom_level(spark):
     draw = random.Random(2)
     rows = [(0, draw.randrange(5), draw.choice((0.0, 4.0, -4.0, 180.0)) + draw.gauss(0, 0.05), draw.gauss(0, 0.4))
