@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hotgrid.functions.grid import DEFAULT_GRID, GridSpec, floor_div, snap
-from hotgrid.operators.tracks import in_chunks, with_track_neighbours
+from hotgrid.operators.stops import in_days
 from hotgrid.work_tables import materialize
 
 _DAY_S = 86_400
@@ -20,15 +20,19 @@ def moves_between_places(positions: DataFrame, stops: DataFrame, step_s: int = 6
 
     Places are ``struct(ix, iy)``. Shifting about within one stop is no move.
     """
-    def place(lon: str, lat: str):
+    def place(lon: Column, lat: Column) -> Column:
         return F.struct(snap(lon, grid.step_x).alias("ix"), snap(lat, grid.step_y).alias("iy"))
 
-    steps = with_track_neighbours(in_chunks(positions)).where(F.col("after.epoch_s") == F.col("epoch_s") + step_s)
-    moves = steps.select("object_id", "epoch_s", floor_div("epoch_s", _DAY_S).alias("day"),
-                         place("lon", "lat").alias("p"), place("after.lon", "after.lat").alias("q")).where("p != q")
+    track = Window.partitionBy("object_id", "chunk").orderBy("epoch_s")
+    after = {c: F.lead(c).over(track) for c in ("epoch_s", "lon", "lat")}
+    moves = in_days(positions).select(
+        "object_id", "epoch_s", "chunk", after["epoch_s"].alias("next_s"),
+        place(F.col("lon"), F.col("lat")).alias("p"), place(after["lon"], after["lat"]).alias("q"),
+    ).where((F.col("chunk") == floor_div("epoch_s", _DAY_S)) & (F.col("next_s") == F.col("epoch_s") + step_s)
+            & (F.col("p") != F.col("q")))
     days = F.sequence(floor_div("start_s", _DAY_S), floor_div("end_s", _DAY_S))
     still = stops.select(F.col("object_id").alias("vessel"), "start_s", "end_s", F.explode(days).alias("on_day"))
-    at_rest = ((F.col("object_id") == F.col("vessel")) & (F.col("day") == F.col("on_day"))
+    at_rest = ((F.col("object_id") == F.col("vessel")) & (F.col("chunk") == F.col("on_day"))
                & (F.col("epoch_s") >= F.col("start_s")) & (F.col("epoch_s") + step_s <= F.col("end_s")))
     return moves.join(still, at_rest, "left_anti").groupBy("p", "q").agg(F.count(F.lit(1)).alias("n"))
 

@@ -15,6 +15,17 @@ from hotgrid.functions.sphere import distance_m
 _CHUNK_S = 86_400
 
 
+def in_days(positions: DataFrame, margin_s: int = 3_600) -> DataFrame:
+    """Each position once for every day (``chunk``) that it lies in or at most ``margin_s`` away from.
+
+    Stops and moves both start from this table, so one shuffle by vessel and day serves both.
+    """
+    days = F.sequence(floor_div(F.col("epoch_s") - margin_s, _CHUNK_S), floor_div(F.col("epoch_s") + margin_s, _CHUNK_S))
+    known = positions.where("object_id is not null")
+    return known.select("object_id", "epoch_s", "lon", "lat", F.explode(days).alias("chunk")).repartition(
+        "object_id", "chunk")
+
+
 def vessel_stops(positions: DataFrame, radius_m: float = 500.0, step_s: int = 600, steps: int = 6) -> DataFrame:
     """``object_id, start_s, end_s, lon, lat``: the stops in positions ``step_s`` apart.
 
@@ -23,14 +34,13 @@ def vessel_stops(positions: DataFrame, radius_m: float = 500.0, step_s: int = 60
     a position make one stop. ``lon`` and ``lat`` are the mean position.
     """
     span = step_s * steps
-    chunks = F.sequence(floor_div(F.col("epoch_s") - span, _CHUNK_S), floor_div(F.col("epoch_s") + span, _CHUNK_S))
     by_time = Window.partitionBy("object_id", "chunk").orderBy("epoch_s")
 
     still = F.lead("epoch_s", steps).over(by_time) == F.col("epoch_s") + span
     for k in range(1, steps + 1):
         ahead = [F.lead(c, k).over(by_time) for c in ("lon", "lat")]
         still = still & (distance_m("lon", "lat", *ahead) <= radius_m)
-    flagged = positions.withColumn("chunk", F.explode(chunks)).withColumn("still", F.coalesce(still, F.lit(False)))
+    flagged = in_days(positions, span).withColumn("still", F.coalesce(still, F.lit(False)))
 
     # A position belongs to a stop if a still stretch starts at most ``steps`` before it, and
     # opens a new one if no stretch that started earlier reaches it.

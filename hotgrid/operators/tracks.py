@@ -18,11 +18,14 @@ POINT_COLUMNS = ["epoch_s", "object_id", "lon", "lat"]
 
 
 def in_chunks(points: DataFrame, seconds: int = CHUNK_SECONDS) -> DataFrame:
-    """Points with their time ``chunk``, partitioned by vessel and chunk.
+    """Points with their time ``chunk``, partitioned by vessel and chunk; points without a vessel or time are left out.
 
     Grouping and windows over keys that include both need no further shuffle.
+    Joins drop missing keys on their own, but only on some of their sides;
+    dropped here, all sides read one and the same shuffle.
     """
-    return points.withColumn("chunk", floor_div("epoch_s", seconds)).repartition("object_id", "chunk")
+    chunked = points.withColumn("chunk", floor_div("epoch_s", seconds))
+    return chunked.where("object_id is not null and chunk is not null").repartition("object_id", "chunk")
 
 
 def with_track_neighbours(points: DataFrame) -> DataFrame:

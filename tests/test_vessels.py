@@ -133,6 +133,15 @@ def test_hubs(points, positions):
     assert all(r.score == pytest.approx(want[r.ix, r.iy][2], rel=1e-3) for r in got)
 
 
+def test_stops_and_moves_share_a_shuffle(spark, positions, tmp_path):
+    positions.write.parquet(str(tmp_path / "positions"))
+    stored = spark.read.parquet(str(tmp_path / "positions"))
+    moves = moves_between_places(stored, vessel_stops(stored))
+    assert moves.collect()
+    final = moves._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("Scan parquet") == 1 and "ReusedExchange" in final
+
+
 def test_significant_cells(spark):
     draw = random.Random(6)
     scores = [round(draw.gauss(0, 1) + (3 if i % 9 == 0 else 0), 2) for i in range(3_000)] + [None] * 5
