@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,12 +73,12 @@ def multi_setting_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores the same reports once per usable grid setting; each setting's best ``top_k``.
 
     Every point is paired with each usable setting through a literal array
-    (a generator, no join), and all settings are scored in one pass as
-    separate groups, so the reports are read and the neighbours summed once.
+    (a generator, no join), and the cells of all settings are built in one
+    pass as separate groups. Each setting's cells are then ranked on their own.
     """
     from hotgrid.functions.grid import cell_id
     from hotgrid.operators.grid import points_of
-    from hotgrid.operators.scores import top_ranked_per_group
+    from hotgrid.operators.scores import top_ranked
     from hotgrid.plans.scoring import score_points_grouped
     from hotgrid.sources.tables import position_reports
 
@@ -98,7 +100,6 @@ def multi_setting_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     ]))
     expanded = pts.select("epoch_s", "lon", "lat", grids)
     scores, _ = score_points_grouped(expanded, ["setting_id"])
-    longest = max(int(s["top_k"]) for s in chosen)
-    listed = F.create_map(*[F.lit(int(s[c])).cast("long") for s in chosen for c in ("setting_id", "top_k")])
-    best = top_ranked_per_group(scores, ["setting_id"], longest).where(F.col("rank") <= listed[F.col("setting_id")])
-    return best.select("setting_id", cell_id().alias("id"), "gi", "rank")
+    # Each task keeps its own best cells of a setting, so no task sorts all cells of one.
+    best = [top_ranked(scores.where(F.col("setting_id") == int(s["setting_id"])), int(s["top_k"])) for s in chosen]
+    return reduce(DataFrame.unionByName, best).select("setting_id", cell_id().alias("id"), "gi", "rank")

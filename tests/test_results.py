@@ -1,6 +1,7 @@
 """Result files: CSV round trip, id decoding, row checks, ranks and regions."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from hotgrid.operators import results as R
 from hotgrid.operators.regions import regions
 from hotgrid.plans.jobs import read_result_csv, write_result_csv
+from hotgrid.plans.result_queries import multi_setting_hotspots
 
 ROWS_SCHEMA = "run_name string, file_name string, row_no long, setting_id long, id string, gi double"
 
@@ -172,3 +174,9 @@ def test_numeric_run_names_stay_text(spark, tmp_path):
         "setting_id long, label string, step_x double, step_y double, step_minutes long, top_k long")
     heat = heat_map_job(read, settings, str(tmp_path / "heat"))
     assert sorted((r.run_name, r.ix, r.iy) for r in heat.collect()) == [("007", 1, 2), ("008", 1, 2)]
+
+
+def test_no_task_gets_all_cells_of_a_setting(spark, sf0001):
+    plan = multi_setting_hotspots(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
+    assert not re.search(r"hashpartitioning\(setting_id#\w+, \d+\)", plan)
